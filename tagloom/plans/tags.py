@@ -104,3 +104,6 @@ STACKED_TAGS_BODY = ("""
 SELECT user_id, 'user_type' AS tag_kind, user_type AS tag FROM (""" + TAG_USER_TYPE_BODY + """)
 UNION ALL SELECT user_id, 'user_sale_type', user_sale_type FROM (""" + TAG_USER_CONSUMPTION_BODY + """)
 UNION ALL SELECT user_id, 'user_time_type', user_time_type FROM (""" + TAG_USER_TIME_BODY + ")")
+
+PURCHASE_COUNTS_BODY = """
+SELECT user_id, count(*) AS counts FROM action_info WHERE action = '购买' GROUP BY user_id"""

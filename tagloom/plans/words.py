@@ -33,3 +33,41 @@ def product_words(catalog: DataFrame, seg_dict: DataFrame, stop_words: DataFrame
 def title_word_frequency(words: DataFrame) -> DataFrame:
     return words.groupBy("product_type", "product_word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("product_id").alias("products"))
+
+
+# Reference SQL (DuckDB): forward longest match as a regular expression whose
+# alternatives are the dictionary words, longest first, then any one character.
+PRODUCT_WORDS_SQL = r"""
+seg_pattern AS (
+  SELECT '(' || coalesce(string_agg(word, '|' ORDER BY length(word) DESC, word), '') || '|.)' AS pat
+  FROM (SELECT DISTINCT word FROM seg_dict WHERE regexp_full_match(word, '[一-龥]{2,}'))
+),
+stop_set AS (
+  SELECT DISTINCT regexp_replace(word, '^[ \t\r\n　]+|[ \t\r\n　]+$', '', 'g') AS w FROM stop_words
+),
+product_word_info AS (
+  SELECT product_id, product_name, product_price, product_type, user_type, product_word
+  FROM (SELECT p.*, unnest(regexp_extract_all(regexp_replace(product_name, '[^一-龥]', '', 'g'),
+                                              (SELECT pat FROM seg_pattern))) AS product_word
+        FROM product_info p)
+  WHERE product_word NOT IN (SELECT w FROM stop_set WHERE w <> '')
+)
+"""
+
+
+def words_sql(body: str) -> str:
+    from .catalog import CARDS_SQL
+    return "WITH " + CARDS_SQL + "," + PRODUCT_WORDS_SQL + body
+
+
+PRODUCT_WORD_BUILD_SQL = words_sql(" SELECT * FROM product_word_info")
+
+TITLE_WORD_FREQUENCY_SQL = words_sql("""
+SELECT product_type, product_word, count(*) AS occurrences, count(DISTINCT product_id) AS products
+FROM product_word_info GROUP BY 1, 2""")
+
+TOP_TITLE_WORDS_PER_CATEGORY_SQL = words_sql("""
+SELECT product_type, product_word, occurrences, CAST(position AS INTEGER) AS position FROM (
+  SELECT product_type, product_word, count(*) AS occurrences,
+         row_number() OVER (PARTITION BY product_type ORDER BY count(*) DESC, product_word) AS position
+  FROM product_word_info GROUP BY 1, 2) WHERE position <= 20""")
