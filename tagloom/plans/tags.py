@@ -20,7 +20,12 @@ def persona_scores(fact: DataFrame) -> DataFrame:
 
 def ranked_personas(fact: DataFrame, k: int = 3) -> DataFrame:
     """The top ``k`` personas per user with their ``position`` (score desc, nulls last, then name)."""
-    return top_k_per_group(persona_scores(fact), ["user_id"],
+    return rank_scores(persona_scores(fact), k)
+
+
+def rank_scores(scores: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` rows of a (user_id, user_type, score) table per user, with ``position``."""
+    return top_k_per_group(scores, ["user_id"],
                            [F.col("score").desc_nulls_last(), F.col("user_type").asc()], k)
 
 
@@ -42,7 +47,12 @@ def purchaser_rank(fact: DataFrame, with_total: bool = False) -> DataFrame:
 
 
 def tag_user_consumption(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
-    ranked = purchaser_rank(fact, with_total=True)
+    return tiers_from_counts(purchase_counts(fact), rules)
+
+
+def tiers_from_counts(counts: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
+    """Consumption tiers from a (user_id, counts) table of purchasers."""
+    ranked = global_rank(counts, "counts", "user_id", "purchase_rank", total_col="purchasers")
     return ranked.select("user_id", A.tier_label(F.col("purchase_rank"), F.col("purchasers"), rules)
                          .alias("user_sale_type"))
 
@@ -53,7 +63,12 @@ def time_bucket_counts(fact: DataFrame) -> DataFrame:
 
 def tag_user_time(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
     """The visitor label of each user's most frequent bucket; ties to the smallest, null last."""
-    modal = first_per_group(time_bucket_counts(fact), ["user_id"],
+    return time_tags_from_counts(time_bucket_counts(fact), rules)
+
+
+def time_tags_from_counts(bucket_counts: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
+    """Visiting-time tags from a (user_id, action_range, counts) table."""
+    modal = first_per_group(bucket_counts, ["user_id"],
                             [F.col("counts").desc(), F.col("action_range").asc_nulls_last()])
     return modal.select("user_id", A.visitor_label(F.col("action_range"), rules).alias("user_time_type"))
 

@@ -1,0 +1,43 @@
+"""Per-user state for the visiting-time tag: running counts of actions per hour bucket.
+
+Kept free of package imports and shipped by value, so workers need no
+installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+STATE_COLUMNS = ("buckets", "counts")
+
+
+def time_tag_updater(bucket_labels: list[str], visitor_labels: list[str], other_label: str):
+    """Build the ``applyInPandasWithState`` function for one set of labels.
+
+    State is the user's (bucket, count) lists, a null bucket written as "".
+    Each call adds the new rows' counts and emits the user's current tag: the
+    label of the most frequent bucket, ties to the smallest, null last.
+    """
+    label_of = dict(zip(bucket_labels, visitor_labels))
+
+    def update(key, batches, state):
+        counts: dict[str, int] = {}
+        if state.exists:
+            buckets, values = state.get
+            counts = dict(zip(buckets, values))
+        for pdf in batches:
+            ranges = pdf["action_range"].fillna("")
+            for bucket, n in ranges.value_counts().items():
+                counts[bucket] = counts.get(bucket, 0) + int(n)
+        state.update((list(counts), [counts[b] for b in counts]))
+        best = min(counts, key=lambda b: (-counts[b], b == "", b))
+        tag = label_of.get(best, other_label) if best != "" else other_label
+        yield pd.DataFrame({"user_id": [key[0]], "user_time_type": [tag]})
+
+    return update
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
