@@ -20,7 +20,7 @@ from .functions import codec
 from .functions import text as text_fn
 from .functions import users as user_fn
 from .operators.ranking import first_per_group
-from .plans import actions, approx, catalog, publish, reports, tags, users, words
+from .plans import actions, approx, catalog, models, publish, reports, tags, users, words
 from .plans.base import workspace, write_table
 from .session import output_root
 from .sources.csv import read_csv_inferred, read_csv_typed, read_lines, write_csv
@@ -41,12 +41,12 @@ def product_catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_word_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per title word occurrence of the catalogue; written as ``product_word_info``."""
-    return write_table(workspace(spark, source_dir).product_words(), "product_word_info")
+    return write_table(workspace(spark, source_dir).product_words(stage=False), "product_word_info")
 
 
 def action_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched, deduplicated action fact; written as ``action_info``."""
-    return write_table(workspace(spark, source_dir).action_fact(), "action_info")
+    return write_table(workspace(spark, source_dir).action_fact(stage=False), "action_info")
 
 
 def action_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,28 +58,28 @@ def action_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tag_user_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's three personas of highest summed action score; written as ``tag_user_type``."""
-    return write_table(tags.tag_user_type(workspace(spark, source_dir).action_fact()), "tag_user_type")
+    return write_table(tags.tag_user_type(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_type")
 
 
 def tag_user_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchaser's consumption tier; written as ``tag_user_consumption``."""
-    return write_table(tags.tag_user_consumption(workspace(spark, source_dir).action_fact()),
+    return write_table(tags.tag_user_consumption(workspace(spark, source_dir).action_fact(stage=False)),
                        "tag_user_consumption")
 
 
 def tag_user_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's preferred visiting time; written as ``tag_user_time``."""
-    return write_table(tags.tag_user_time(workspace(spark, source_dir).action_fact()), "tag_user_time")
+    return write_table(tags.tag_user_time(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_time")
 
 
 def persona_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summed score and action count per user and persona, before the top-three cut."""
-    return tags.persona_scores(workspace(spark, source_dir).action_fact())
+    return tags.persona_scores(workspace(spark, source_dir).action_fact(stage=False))
 
 
 def purchaser_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """All purchasers ranked by purchase count, the order behind consumption tiers."""
-    return tags.purchaser_rank(workspace(spark, source_dir).action_fact())
+    return tags.purchaser_rank(workspace(spark, source_dir).action_fact(stage=False))
 
 
 # Quarantines ---------------------------------------------------------------
@@ -217,7 +217,8 @@ def action_date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 # Fact reports ------------------------------------------------------------------
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return workspace(spark, source_dir).action_fact()
+    """The action fact for a job that reads it once."""
+    return workspace(spark, source_dir).action_fact(stage=False)
 
 
 def category_action_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +276,7 @@ def tier_spend_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasers and purchase-count range per consumption tier."""
-    fact = _fact(spark, source_dir)
+    fact = workspace(spark, source_dir).action_fact()
     return reports.tier_distribution(tags.tag_user_consumption(fact), tags.purchaser_rank(fact))
 
 
@@ -598,3 +599,42 @@ def modal_time_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
 def visitor_label(spark: SparkSession, source_dir: str) -> DataFrame:
     modal = modal_time_bucket(spark, source_dir)
     return modal.select("user_id", "action_range", action_fn.visitor_label(F.col("action_range")).alias("user_time_type"))
+
+
+# Models --------------------------------------------------------------------------
+
+def title_category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category predicted from title words for held-out products (ids ending in 0 or 1).
+
+    Trains naive Bayes on the other products and saves the fitted pipeline under
+    the output folder (``models/title_classifier``) for later scoring.
+    """
+    product_words = workspace(spark, source_dir).product_words()
+    model = models.fit_title_classifier(models.product_word_bags(product_words))
+    model.write().overwrite().save(f"{output_root(spark)}/models/title_classifier")
+    return models.predict_categories(model, product_words)
+
+
+def cold_start_persona_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First persona predicted for users without actions from age, gender, wage and city tier.
+
+    Trained on users with actions and their first persona; the fitted pipeline is
+    saved under the output folder (``models/cold_start_persona``).
+    """
+    ws = workspace(spark, source_dir)
+    fact = ws.action_fact()
+    model = models.fit_cold_start(ws.canonical_users(), models.first_personas(fact), ws.rules.seed)
+    model.write().overwrite().save(f"{output_root(spark)}/models/cold_start_persona")
+    return models.predict_cold_start(model, ws.canonical_users(), fact)
+
+
+def action_score_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products per user that they never acted on, from ALS over summed action scores."""
+    return models.recommend_unseen(_fact(spark, source_dir))
+
+
+def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means segments of users by their category score shares."""
+    ws = workspace(spark, source_dir)
+    categories = [name for _, name, _ in sorted(ws.rules.categories)]
+    return models.segment_users(ws.action_fact(), categories, seed=ws.rules.seed)

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_by_key(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are copies of each other."""
-    return df.dropDuplicates(list(key_cols))
+    """One row per key, for tables whose rows sharing a key are copies of each other.
+
+    Because copies are equal in every column, this is a plain ``distinct``: a hash
+    aggregate on all columns that Spark combines on the map side, which is cheaper
+    than keeping the first value of every column per key (a sort aggregate).
+    """
+    return df.distinct()
 
 
 def least_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:

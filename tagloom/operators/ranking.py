@@ -48,3 +48,20 @@ def global_rank(df: DataFrame, value_col: str, id_col: str, rank_col: str = "ran
     ranked = (blocked.join(offsets, [value_col, "__blk"])
               .withColumn(rank_col, (F.col("__offset") + F.row_number().over(inner)).cast("int")))
     return ranked.drop("__blk", "__offset")
+
+
+def dense_index(df: DataFrame, key_col: str, index_col: str = "idx", blocks: int = 4096) -> DataFrame:
+    """Give every distinct key a unique integer 0..N-1 without sending all keys to one task.
+
+    Keys are spread over ``blocks`` hash blocks; a running total over the small
+    table of block sizes gives each block its offset, and keys are numbered
+    inside their block. Works for keys of any type.
+    """
+    keys = df.select(key_col).distinct().withColumn("__b", F.pmod(F.xxhash64(key_col), F.lit(blocks)))
+    sizes = keys.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__o", F.coalesce(F.sum("__n").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0))).drop("__n")
+    inner = Window.partitionBy("__b").orderBy(key_col)
+    return (keys.join(offsets, "__b")
+            .select(key_col, (F.col("__o") + F.row_number().over(inner) - 1).cast("int").alias(index_col)))

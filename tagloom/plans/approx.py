@@ -48,8 +48,9 @@ def frequent_products(fact: DataFrame, support: float = 0.001) -> DataFrame:
 
     Counting every product with a map-side combined aggregate is exact and costs
     one shuffle of at most (tasks x products) partial counts, which is as cheap
-    as merging per-task heavy-hitter sketches; the total is a scalar subquery.
+    as merging per-task heavy-hitter sketches; the total is a scalar subquery
+    over the same aggregate, whose shuffle Spark reuses.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
-    return (fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("actions_estimate"))
-            .filter(F.col("actions_estimate") >= F.lit(support) * total))
+    counts = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("actions_estimate"))
+    total = counts.select(F.sum("actions_estimate")).scalar()
+    return counts.filter(F.col("actions_estimate") >= F.lit(support) * total)

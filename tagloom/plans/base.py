@@ -31,7 +31,9 @@ class Workspace:
         self._memo: dict[str, DataFrame] = {}
         self._stage_root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tagloom-{uuid.uuid4().hex}"
 
-    def _staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _staged(self, name: str, build: Callable[[], DataFrame], stage: bool = True) -> DataFrame:
+        if name not in self._memo and not stage:
+            return build()
         if name not in self._memo:
             df = build()
             if self.stage:
@@ -64,17 +66,19 @@ class Workspace:
     def product_lookup(self) -> DataFrame:
         return self._lazy("product_lookup", lambda: catalog.product_lookup(self.catalog()))
 
-    def product_words(self) -> DataFrame:
+    def product_words(self, stage: bool = True) -> DataFrame:
+        """The product-word table; ``stage=False`` for a single reader skips writing it."""
         return self._staged("product_word_info", lambda: words.product_words(
-            self.catalog(), self.raw.seg_dict, self.raw.stop_words))
+            self.catalog(), self.raw.seg_dict, self.raw.stop_words), stage)
 
     # actions
     def log_dedup(self) -> DataFrame:
         return self._lazy("action_log_dedup", lambda: actions.action_log_dedup(self.raw.action_log))
 
-    def action_fact(self) -> DataFrame:
+    def action_fact(self, stage: bool = True) -> DataFrame:
+        """The action fact; ``stage=False`` for a single reader skips writing it."""
         return self._staged("action_info", lambda: actions.enrich(
-            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(), self.rules))
+            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(), self.rules), stage)
 
     def action_fact_of(self, log: DataFrame) -> DataFrame:
         """The action fact of another log with this workspace's users and products."""

@@ -62,10 +62,11 @@ def late_arrival_report(log_dedup: DataFrame) -> DataFrame:
 
 def heavy_user_detection(log_dedup: DataFrame, raw_users: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Users whose share of all log ids is at least ``threshold``; ``known`` when registered."""
-    rows = log_dedup.filter(F.col("user_id").isNotNull())
-    total = rows.select(_count()).scalar()
+    per_user = (log_dedup.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(_count().alias("actions")))
+    # The total reuses the per-user aggregate's shuffle output.
+    total = per_user.select(F.sum("actions")).scalar()
     known = raw_users.select("user_id").distinct().withColumn("known", F.lit(True))
-    per_user = rows.groupBy("user_id").agg(_count().alias("actions"))
     return (per_user.filter(F.col("actions") >= F.lit(threshold) * total)
             .withColumn("share", F.col("actions") / total)
             .join(known, "user_id", "left")
