@@ -464,10 +464,10 @@ def user_eligible_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def interest_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each valid user's eligible categories and the repeatable sample of four taken from them."""
-    return user_eligible_categories(spark, source_dir).join(
-        workspace(spark, source_dir).users().select("user_id", "user_age", "user_gender", "user_wage",
-                                                    "product_type_list"),
-        ["user_id", "user_age", "user_gender", "user_wage"])
+    u = workspace(spark, source_dir).users()
+    return u.select("user_id", "user_age", "user_gender", "user_wage",
+                    user_fn.eligible_categories(F.col("user_age"), F.col("user_gender"), F.col("user_wage"))
+                    .alias("eligible"), "product_type_list")
 
 
 def product_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
