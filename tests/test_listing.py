@@ -2,6 +2,8 @@
 
 from tagloom.sources.listing import extract_cards, listing_cards
 
+# A made-up page: an entity, a highlighted keyword, a line break, an unclosed <br> and card, a card
+# without a link, one without a title em, and a script holding card-like text.
 PAGE = (
     '<html><body><ul>'
     '<li class="gl-item"><div class="p-price"><strong><em>¥</em><i> 59.90 </i></strong></div>'
