@@ -153,8 +153,17 @@ def _cards_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card of every page: fetch_id, card_no (1-based, document order),
-    title, link and price_text as extracted, null when absent."""
-    return pages.select("fetch_id", "url", "html").mapInPandas(_cards_of_batches, CARDS)
+    title, link and price_text as extracted, null when absent.
+
+    Parsing is CPU-bound Python, so when the scan yields fewer partitions than
+    the session can run at once (a few large files), pages are first spread
+    over that many partitions; a scan of many files is parsed where it is read.
+    """
+    selected = pages.select("fetch_id", "url", "html")
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if selected.rdd.getNumPartitions() < parallelism:
+        selected = selected.repartition(parallelism, "fetch_id")
+    return selected.mapInPandas(_cards_of_batches, CARDS)
 
 
 # Ship this module's code with the task, so workers need no installed copy of the package.

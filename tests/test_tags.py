@@ -46,4 +46,5 @@ def test_product_listed_twice_gives_one_action(spark):
                                     "product_id string, product_type string, user_type string")
     from tagloom.plans.catalog import product_lookup
     out = actions.enrich(actions.action_log_dedup(log), users, product_lookup(catalog)).collect()
-    assert len(out) == 1 and out[0].product_type == "美食" and out[0].action_range is None
+    # The least category in code-point order: 影视 (U+5F71) before 美食 (U+7F8E).
+    assert len(out) == 1 and out[0].product_type == "影视" and out[0].action_range is None
