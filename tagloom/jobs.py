@@ -384,11 +384,17 @@ def listing_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stopword_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stop-word lines written as a UTF-8 text file, read back one stripped entry per line."""
+    """Stop words read from a UTF-8 text file, one stripped entry per line, with how many title
+    word occurrences of the catalogue each one removes."""
+    ws = workspace(spark, source_dir)
     path = f"{output_root(spark)}/text/stop_words"
-    workspace(spark, source_dir).raw.stop_words.select("word").write.mode("overwrite").text(path)
-    return (read_lines(spark, path).select(text_fn.stopword_clean(F.col("word")).alias("word"))
-            .filter(F.length("word") > 0))
+    ws.raw.stop_words.select("word").write.mode("overwrite").text(path)
+    scanned = (read_lines(spark, path).select(text_fn.stopword_clean(F.col("word")).alias("word"))
+               .filter(F.length("word") > 0).distinct())
+    title_words = (words.segmented_titles(ws.catalog(), ws.raw.seg_dict)
+                   .select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("removed")))
+    return (scanned.join(title_words, "word", "left")
+            .select("word", F.coalesce("removed", F.lit(0)).alias("removed")))
 
 
 def csv_scan_typed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,20 +412,21 @@ def csv_sink_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_sink_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The action table written twice to one folder; only the second write remains."""
+    """The product table, then the action table, written to one folder; only the second remains."""
     ws = workspace(spark, source_dir)
-    path = f"{output_root(spark)}/csv/action_info_overwrite"
-    write_csv(ws.action_fact().filter(F.col("action") == R.PURCHASE), path)
-    write_csv(ws.action_fact(), path)
+    path = f"{output_root(spark)}/csv/overwrite_target"
+    write_csv(ws.catalog(), path)
+    write_csv(ws.action_fact(stage=False), path)
     return read_csv_typed(spark, path, schemas.ACTION_INFO)
 
 
 def jdbc_sink_overwrite(spark: SparkSession, source_dir: str,
                         database: publish.DatabaseTarget | None = None) -> DataFrame:
-    """The user table published twice to one database table; only the second write remains."""
+    """The raw users, then the enriched user table, published to one database table; only the
+    second write remains."""
     ws = workspace(spark, source_dir)
     database = database or publish.DatabaseTarget(folder=f"{output_root(spark)}/database_overwrite")
-    database.write(ws.users().filter(F.col("user_age") < 30), "user_info")
+    database.write(ws.raw.shop_users, "user_info")
     database.write(ws.users(), "user_info")
     return database.read(spark, "user_info")
 
