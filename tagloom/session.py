@@ -21,13 +21,24 @@ RECOMMENDED_CONF: dict[str, str] = {
 OUTPUT_DIR_KEY = "spark.tagloom.outputDir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tagloom",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A local session with the recommended settings and the web UI off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "tagloom",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings and the web UI off.
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``). Shuffle
+    partitions default to the core count for a local master and to the
+    cluster's own setting otherwise; adaptive execution coalesces small ones.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = os.cpu_count() or 8
+    builder = (builder
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
