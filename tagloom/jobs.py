@@ -449,15 +449,18 @@ def user_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age band of every valid user record."""
     return workspace(spark, source_dir).users().select("user_id", "user_age", "user_age_flag")
 
 
 def user_active_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active start and end hour of every valid user record."""
     return workspace(spark, source_dir).users().select("user_id", "user_age", "user_action_start",
                                                         "user_action_end")
 
 
 def user_wage_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wage band of every valid user record."""
     return workspace(spark, source_dir).users().select("user_id", "user_wage", "user_wage_flag")
 
 
@@ -511,6 +514,7 @@ def price_parse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_id_from_url(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card links and the product ids derived from them."""
     judged = workspace(spark, source_dir).judged_cards()
     return judged.filter(F.col("link").isNotNull()).select(
         "fetch_id", "card_no", "link", text_fn.product_id_from_url(F.col("link")).alias("product_id"))
@@ -551,29 +555,35 @@ def word_explode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def action_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight of every deduplicated log row's action; unknown actions get null."""
     return workspace(spark, source_dir).log_dedup().select(
         "log_id", "action", action_fn.action_score(F.col("action")).alias("action_score"))
 
 
 def action_hour_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day bucket of every deduplicated log row."""
     return workspace(spark, source_dir).log_dedup().select(
         "log_id", "ts", action_fn.hour_bucket(F.col("ts")).alias("action_range"))
 
 
 def action_time_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event time of every deduplicated log row as 'yyyy-MM-dd HH:mm'."""
     return workspace(spark, source_dir).log_dedup().select(
         "log_id", "ts", action_fn.action_time_text(F.col("ts")).alias("action_time"))
 
 
 def purchase_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Action fact rows that are purchases."""
     return _fact(spark, source_dir).filter(F.col("action") == R.PURCHASE)
 
 
 def purchase_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases per purchaser."""
     return tags.purchase_counts(_fact(spark, source_dir))
 
 
 def time_bucket_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actions per user and hour bucket."""
     return tags.time_bucket_counts(_fact(spark, source_dir))
 
 
@@ -589,6 +599,7 @@ def rank_total_cross_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_tier_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked purchasers with the purchaser total and their consumption tier."""
     ranked = tags.purchaser_rank(_fact(spark, source_dir), with_total=True)
     return ranked.withColumn("user_sale_type", action_fn.tier_label(F.col("purchase_rank"), F.col("purchasers")))
 
@@ -599,11 +610,13 @@ def top_k_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def modal_time_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's most frequent hour bucket (ties to the smallest, null last)."""
     counts = tags.time_bucket_counts(_fact(spark, source_dir))
     return first_per_group(counts, ["user_id"], [F.col("counts").desc(), F.col("action_range").asc_nulls_last()])
 
 
 def visitor_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's modal hour bucket and its visitor label."""
     modal = modal_time_bucket(spark, source_dir)
     return modal.select("user_id", "action_range", action_fn.visitor_label(F.col("action_range")).alias("user_time_type"))
 
