@@ -33,23 +33,25 @@ def longest_match_words(texts: DataFrame, text_col: str, dictionary: DataFrame,
     """
     words = (dictionary.select(F.col(word_col).alias("__w"))
              .filter(F.length("__w") > 1).distinct())
-    max_len = words.agg(F.max(F.length("__w"))).first()[0] or 1
+    # The longest word bounds the substrings to try; a scalar subquery, null without such words.
+    max_len = words.select(F.max(F.length("__w"))).scalar()
+    has_text = F.coalesce(F.length(F.col(text_col)) > 0, F.lit(False))
     base = texts.select(F.col(text_col).alias("__t")).filter(F.length("__t") > 0).distinct()
-    if max_len > 1:
-        positions = (base.select("__t", F.explode(F.sequence(F.lit(1), F.length("__t"))).alias("__i"))
-                     .withColumn("__room", F.least(F.lit(max_len), F.length("__t") - F.col("__i") + 1))
-                     .filter(F.col("__room") >= 2))
-        candidates = (positions
-                      .select("__t", "__i", F.explode(F.sequence(F.lit(2), F.col("__room"))).alias("__len"))
-                      .withColumn("__w", F.substring(F.col("__t"), F.col("__i"), F.col("__len"))))
-        matches = (candidates.join(words, "__w")
-                   .groupBy("__t", "__i").agg(F.max("__len").alias("__len"))
-                   .groupBy("__t").agg(F.map_from_entries(
-                       F.collect_list(F.struct("__i", "__len"))).alias("__m")))
-        walked = base.join(matches, "__t", "left")
-    else:
-        walked = base.withColumn("__m", F.lit(None).cast("map<int,int>"))
-    segmented = walked.select("__t", F.expr(_WALK.format(t="__t", m="__m")).alias(out_col))
-    return (texts.join(segmented, texts[text_col] == segmented["__t"], "left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
-            .drop("__t"))
+    positions = (base.select("__t", F.explode(F.sequence(F.lit(1), F.length("__t"))).alias("__i"))
+                 .withColumn("__room", F.least(max_len, F.length("__t") - F.col("__i") + 1))
+                 .filter(F.col("__room") >= 2))
+    candidates = (positions
+                  .select("__t", "__i", F.explode(F.sequence(F.lit(2), F.col("__room"))).alias("__len"))
+                  .withColumn("__w", F.substring(F.col("__t"), F.col("__i"), F.col("__len"))))
+    matches = (candidates.join(words, "__w")
+               .groupBy("__t", "__i").agg(F.max("__len").alias("__len"))
+               .groupBy("__t").agg(F.map_from_entries(
+                   F.collect_list(F.struct("__i", "__len"))).alias("__m")))
+    segmented = (base.join(matches, "__t", "left")
+                 .select("__t", F.expr(_WALK.format(t="__t", m="__m")).alias(out_col)))
+    # Rows without text (possibly many) skip the join back instead of meeting on one key.
+    empty = F.array().cast("array<string>")
+    with_text = (texts.filter(has_text).join(segmented, texts[text_col] == segmented["__t"], "left")
+                 .withColumn(out_col, F.coalesce(F.col(out_col), empty)).drop("__t"))
+    without_text = texts.filter(~has_text).withColumn(out_col, empty)
+    return with_text.unionByName(without_text)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +35,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
-def union_of_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    df = read_batches(spark, root, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COL)
-
-
 def latest_snapshot(spark: SparkSession, root: str, schema: StructType,
                     before: int | None = None) -> DataFrame | None:
     """The newest batch snapshot under ``root`` (older than ``before`` if given)."""
@@ -56,25 +47,6 @@ def latest_snapshot(spark: SparkSession, root: str, schema: StructType,
     return df.filter(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
 
-def append_new_keys(spark: SparkSession, root: str, schema: StructType, key: str,
-                    transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that appends rows whose key no earlier batch holds.
-
-    Copies inside the batch count once; keys already written by earlier batches
-    are dropped by an anti join against them, however late the copy arrives.
-    ``transform`` (optional) turns the new rows into the stored rows and must keep ``key``.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([key])
-        earlier = read_batches(spark, root, schema)
-        if earlier is not None:
-            rows = rows.join(earlier.filter(F.col(BATCH_COL) < batch_id).select(key), key, "left_anti")
-        if transform is not None:
-            rows = transform(rows)
-        write_batch(rows.select(*schema.fieldNames()), root, batch_id)
-    return run
-
-
 def run_available(query_builder, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Start a query that processes everything available now, then stops; wait for it."""
     writer = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
