@@ -9,6 +9,7 @@ from .. import rules as R
 from ..functions import actions as A
 from ..operators.calendar import months_back_days
 from ..operators.dedup import distinct_by_key
+from ..operators.joins import hot_key_values, salted_join
 from ..operators.sampling import stratified_sample
 from .users import canonical_users
 
@@ -30,14 +31,25 @@ def users_dimension(users: DataFrame) -> DataFrame:
 
 
 def enrich(log: DataFrame, users_dim: DataFrame, products_dim: DataFrame,
-           rules: R.ProfileRules = R.DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+           rules: R.ProfileRules = R.DEFAULT_RULES, keep: tuple[str, ...] = (),
+           hot_source: DataFrame | None = None, hot_share: float = 0.01) -> DataFrame:
     """Join deduplicated log rows to one user and one product each and derive the action fields.
 
     Inner joins drop actions of unknown users or products. Both dimensions have
     one row per key, so no action is multiplied. A user holding a large share of
-    the log makes one join key hot; adaptive execution splits such partitions.
+    the log, or a very popular product, makes a join key hot. With
+    ``hot_source`` (the raw log: copies barely move a key's share, and any key
+    set gives the same result) such keys are found by counting its key columns
+    (a bounded list) and spread over several tasks by salting (``salted_join``);
+    without it the joins are plain, as for small micro-batches.
     """
-    joined = log.join(users_dim, "user_id").join(products_dim, "product_id")
+    if hot_source is None:
+        joined = log.join(users_dim, "user_id").join(products_dim, "product_id")
+    else:
+        hot_users = hot_key_values(hot_source.select("user_id"), "user_id", hot_share)
+        hot_products = hot_key_values(hot_source.select("product_id"), "product_id", hot_share)
+        joined = salted_join(salted_join(log, users_dim, "user_id", hot_users, "log_id"),
+                             products_dim, "product_id", hot_products, "log_id")
     return joined.select(
         *FACT_COLUMNS[:9],
         A.action_score(F.col("action"), rules).alias("action_score"),

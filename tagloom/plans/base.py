@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import rules as R
-from ..session import ensure_checkpoint_dir, output_root
+from ..session import ensure_checkpoint_dir, output_root, splits_skewed_joins
 from ..sources.tables import RawTables
 from . import actions, catalog, users, words
 
@@ -75,15 +75,25 @@ class Workspace:
     def log_dedup(self) -> DataFrame:
         return self._lazy("action_log_dedup", lambda: actions.action_log_dedup(self.raw.action_log))
 
+    def _hot_source(self, log: DataFrame) -> DataFrame | None:
+        """Where to count hot join keys, or None when adaptive execution splits skewed joins.
+
+        A dimension small enough to broadcast never concentrates a key in one
+        task; a sort-merge join does, and adaptive execution splits such
+        partitions itself. Only without it are hot keys salted explicitly.
+        """
+        return None if splits_skewed_joins(self.spark) else log
+
     def action_fact(self, stage: bool = True) -> DataFrame:
         """The action fact; ``stage=False`` for a single reader skips writing it."""
         return self._staged("action_info", lambda: actions.enrich(
-            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(), self.rules), stage)
+            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(), self.rules,
+            hot_source=self._hot_source(self.raw.action_log)), stage)
 
     def action_fact_of(self, log: DataFrame) -> DataFrame:
         """The action fact of another log with this workspace's users and products."""
         return actions.enrich(actions.action_log_dedup(log), actions.users_dimension(self.users()),
-                              self.product_lookup(), self.rules)
+                              self.product_lookup(), self.rules, hot_source=self._hot_source(log))
 
 
 _WORKSPACES: dict[tuple[int, str], Workspace] = {}

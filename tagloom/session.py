@@ -78,3 +78,10 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution will split hot partitions of sort-merge joins by itself."""
+    def on(key: str) -> bool:
+        return (spark.conf.get(key, "true") or "true").lower() == "true"
+    return on("spark.sql.adaptive.enabled") and on("spark.sql.adaptive.skewJoin.enabled")

@@ -98,3 +98,16 @@ def test_date_spine(spark):
     df = spark.createDataFrame([(dt.date(2024, 8, 31),)], "d date")
     days = [r[0] for r in df.select(F.explode(months_back_days(F.col("d")))).collect()]
     assert len(days) == 185 and days[0] == dt.date(2024, 2, 29) and days[-1] == dt.date(2024, 8, 31)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tagloom.operators.joins import hot_key_values, salted_join
+    # One key holds a third of the rows.
+    facts = spark.range(0, 3000).select(F.col("id").alias("row"),
+                                        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500).alias("k"))
+    dim = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    hot = hot_key_values(facts, "k", 0.01)
+    assert hot == [7]
+    salted = salted_join(facts, dim, "k", hot, "row")
+    assert sorted(salted.collect()) == sorted(facts.join(dim, "k").collect())
+    assert sorted(salted_join(facts, dim, "k", [], "row").collect()) == sorted(facts.join(dim, "k").collect())
