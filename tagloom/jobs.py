@@ -658,3 +658,11 @@ def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     categories = [name for _, name, _ in sorted(ws.rules.categories)]
     return models.segment_users(ws.action_fact(), categories, seed=ws.rules.seed)
+
+
+# Sessions ------------------------------------------------------------------------
+
+def user_session_stats(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per acting user: visit sessions (actions closer than ``gap_minutes``), their count and length."""
+    from .plans import sessions
+    return sessions.user_session_stats(workspace(spark, source_dir).log_dedup(), gap_minutes)
