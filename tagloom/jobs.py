@@ -160,9 +160,12 @@ def interest_product_candidates(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def candidate_sample(spark: SparkSession, source_dir: str, seed: int = R.DEFAULT_SEED) -> DataFrame:
-    """A repeatable stratified share of each user's candidate products per category."""
+    """A repeatable stratified share of each user's candidate products per category.
+
+    Only the kept (user, product) rows are generated; the full candidate pairs are never built.
+    """
     ws = workspace(spark, source_dir)
-    return actions.candidate_sample(actions.interest_candidates(ws.users(), ws.catalog()), seed)
+    return actions.sample_interest_candidates(ws.users(), catalog.keyed_catalog(ws.judged_cards()), seed)
 
 
 def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,19 +35,25 @@ def sample_list(items: Column, k: int, seed: int, key: Column, order: Column | N
     return F.when(F.size(items) <= k, items).otherwise(picked)
 
 
+def group_share_tenths(seed: int, cols, low: int = 5, high: int = 10) -> Column:
+    """The share k (in tenths, from low to high) a group keeps, from a seeded hash of its key."""
+    return F.lit(low) + F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(high - low + 1))
+
+
 def stratified_sample(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                       seed: int, low: int = 5, high: int = 10) -> DataFrame:
     """Keep an exact, repeatable share of every group.
 
-    Each group of n rows draws k in [low, high] from a hash of the seed and the
-    group key and keeps round_half_even(k / 10.0 * n) rows: those first in the
-    order of a hash of (seed, group, row columns), ties broken by the row columns.
+    Each group of n rows draws k in [low, high] from a seeded hash of the group
+    key and keeps round_half_even(k / 10.0 * n) rows: those first in the order
+    of a seeded hash of (group, row columns), ties broken by the row columns.
     Copies of one row are distinct rows; which copy is kept does not matter.
+    The hashes are ``xxhash64``, computed in generated code for every row.
     """
     key_cols = [F.col(c) for c in group_cols]
-    k = (F.lit(low) + stable_hash(seed, *key_cols) % (high - low + 1)).cast("double")
+    k = group_share_tenths(seed, key_cols, low, high).cast("double")
     w_all = Window.partitionBy(*group_cols)
-    row_hash = stable_hash(seed, *key_cols, *[F.col(c) for c in order_cols])
+    row_hash = F.xxhash64(F.lit(seed), *key_cols, *[F.col(c) for c in order_cols])
     w_ord = Window.partitionBy(*group_cols).orderBy(row_hash, *[F.col(c) for c in order_cols])
     kept = F.bround(k / F.lit(10.0) * F.count(F.lit(1)).over(w_all), 0)
     return (df.withColumn("__keep", kept)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import rules as R
@@ -10,7 +10,7 @@ from ..functions import actions as A
 from ..operators.calendar import months_back_days
 from ..operators.dedup import distinct_by_key
 from ..operators.joins import hot_key_values, salted_join
-from ..operators.sampling import stratified_sample
+from ..operators.sampling import group_share_tenths, stratified_sample
 from .users import canonical_users
 
 LOG_COLUMNS = ["log_id", "user_id", "product_id", "action", "ts", "recv_ts"]
@@ -91,11 +91,68 @@ def interest_candidates(users: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def candidate_sample(candidates: DataFrame, seed: int = R.DEFAULT_SEED) -> DataFrame:
-    """A repeatable share (50% to 100%, drawn per group) of each user's candidates per category."""
+    """A repeatable share (50% to 100%, drawn per group) of each user's candidates per category.
+
+    Works on the pairs already built; ``sample_interest_candidates`` gives the
+    same kind of sample without building all pairs first.
+    """
     return stratified_sample(candidates, ["user_id", "product_type"], ["product_id", "product_price"],
                              seed).select("user_id", "product_type", "product_id", "product_price")
 
 
+def number_catalog_rows(keyed_catalog: DataFrame, seed: int, block_bits: int = 16) -> DataFrame:
+    """Number each category's catalogue rows 1..c in a repeatable hash order, with c attached.
+
+    ``keyed_catalog`` needs a unique row key (fetch_id, card_no). Rows are cut
+    into hash blocks per category, so no category's rows meet in one task; a
+    running total over the small block table gives each block its offset.
+    """
+    h = F.xxhash64(F.lit(seed), F.col("fetch_id"), F.col("card_no"))
+    rows = keyed_catalog.withColumn("__h", h).withColumn("__blk", F.shiftright(F.col("__h"), 64 - block_bits))
+    sizes = rows.groupBy("product_type", "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    per_cat = Window.partitionBy("product_type").orderBy("__blk")
+    offsets = (sizes.withColumn("__off", F.coalesce(F.sum("__n").over(
+                   per_cat.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("__c", F.sum("__n").over(Window.partitionBy("product_type"))).drop("__n"))
+    inner = Window.partitionBy("product_type", "__blk").orderBy("__h", "fetch_id", "card_no")
+    return (rows.join(offsets, ["product_type", "__blk"])
+            .select("product_type", "product_id", "product_price",
+                    (F.col("__off") + F.row_number().over(inner)).alias("__r"), F.col("__c").alias("__c")))
+
+
+def sample_interest_candidates(users: DataFrame, keyed_catalog: DataFrame, seed: int = R.DEFAULT_SEED,
+                               low: int = 5, high: int = 10) -> DataFrame:
+    """The stratified candidate sample, generated without building every (user, product) pair.
+
+    A (user, category) group has n = u * c rows: the user's u records listing
+    the category times the category's c catalogue rows. It keeps
+    m = round_half_even(k / 10.0 * n) of them, k in [low, high] drawn from a
+    seeded hash of the group. The group's rows are taken in the order (catalogue
+    row number, user copy), starting at a seeded offset in the category's
+    numbering and wrapping around, and the first m are kept; a join on
+    (category, row number) fetches just those rows. Each user gets a different
+    stretch of the category, the result is a subset of the pairs with repeats
+    counted separately, and it does not depend on partitioning.
+    """
+    numbered = number_catalog_rows(keyed_catalog, seed)
+    sizes = numbered.select("product_type", "__c").distinct()
+    groups = (users.select("user_id", F.explode("product_type_list").alias("product_type"))
+              .groupBy("user_id", "product_type").agg(F.count(F.lit(1)).alias("__u"))
+              .join(sizes, "product_type"))
+    k = group_share_tenths(seed, [F.col("user_id"), F.col("product_type")], low, high).cast("double")
+    keep = F.bround(k / F.lit(10.0) * (F.col("__u") * F.col("__c")), 0).cast("long")
+    start = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("user_id"), F.col("product_type")), F.col("__c"))
+    positions = (groups.withColumn("__m", keep).filter(F.col("__m") > 0)
+                 .withColumn("__start", start)
+                 .select("user_id", "product_type", "__u", "__c", "__start",
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("__m") - 1)).alias("__p")))
+    wanted = positions.select(
+        "user_id", "product_type",
+        (F.pmod(F.col("__start") + F.floor(F.col("__p") / F.col("__u")), F.col("__c")) + 1).alias("__r"))
+    return (wanted.join(numbered.drop("__c"), ["product_type", "__r"])
+            .select("user_id", "product_type", "product_id", "product_price"))
+
+
 # Reference SQL (DuckDB) of the action fact; needs the CTEs of users and catalog.
 ACTION_FACT_SQL = r"""
 log_dedup AS (

@@ -55,6 +55,13 @@ def catalog_with_fetch(judged: DataFrame) -> DataFrame:
         "product_type", "fetch_id", "fetched_at")
 
 
+def keyed_catalog(judged: DataFrame) -> DataFrame:
+    """Catalogue rows with their card key (fetch_id, card_no), unique per row."""
+    return judged.filter(F.col("reason").isNull()).select(
+        "fetch_id", "card_no", T.product_id_from_url(F.col("link")).alias("product_id"),
+        "product_price", "product_type")
+
+
 def card_quarantine(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("reason").isNotNull()).select(
         "fetch_id", "card_no", "title", "link", "price_text", "reason")

@@ -19,6 +19,7 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 OUTPUT_DIR_KEY = "spark.tagloom.outputDir"
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tagloom",
@@ -32,8 +33,12 @@ def build_session(master: str | None = "local[*]", app_name: str = "tagloom",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    if shuffle_partitions is None and master and master.startswith("local"):
+    local = bool(master and master.startswith("local"))
+    if shuffle_partitions is None and local:
         shuffle_partitions = os.cpu_count() or 8
+    if local and "spark.driver.memory" not in (extra or {}):
+        # In local mode the driver JVM runs every task; the 1 GiB default starves eight of them.
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))

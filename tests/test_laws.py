@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tagloom import jobs
 from tagloom.functions import users as U
-from tagloom.operators.sampling import stable_hash
+from tagloom.operators.sampling import group_share_tenths
 from tagloom.plans.base import workspace
 
 
@@ -70,7 +70,7 @@ def test_candidate_sample_sizes_and_subset(spark, data_root):
     cands = jobs.interest_product_candidates(spark, folder)
     kept = jobs.candidate_sample(spark, folder)
     sizes = cands.groupBy("user_id", "product_type").count().withColumn(
-        "k", 5 + stable_hash(42, F.col("user_id"), F.col("product_type")) % 6)
+        "k", group_share_tenths(42, [F.col("user_id"), F.col("product_type")]))
     got = dict(((r.user_id, r.product_type), r["count"]) for r in kept.groupBy("user_id", "product_type").count().collect())
     for r in sizes.collect():
         assert got.get((r.user_id, r.product_type), 0) == round(r.k / 10.0 * r["count"])

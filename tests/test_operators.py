@@ -65,8 +65,8 @@ def test_stratified_sample_sizes(spark):
     df = spark.createDataFrame(rows, "user_id string, product_type string, product_id string, price double")
     kept = stratified_sample(df, ["user_id", "product_type"], ["product_id", "price"], 42)
     counts = dict(kept.groupBy("user_id").count().collect())
-    from tagloom.operators.sampling import stable_hash
-    ks = dict(df.select("user_id", (5 + stable_hash(42, F.col("user_id"), F.col("product_type")) % 6).alias("k"))
+    from tagloom.operators.sampling import group_share_tenths
+    ks = dict(df.select("user_id", group_share_tenths(42, [F.col("user_id"), F.col("product_type")]).alias("k"))
               .distinct().collect())
     for (u, _), n in sizes.items():
         n = n + (1 if u == "u4" else 0)
