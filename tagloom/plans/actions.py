@@ -204,3 +204,15 @@ ACTION_DATE_SPINE_SQL = """
 SELECT user_id, CAST(unnest(generate_series(CAST(as_of - INTERVAL 6 MONTH AS DATE), as_of, INTERVAL 1 DAY)) AS DATE) AS action_day
 FROM (SELECT user_id, CAST(max(ts) AS DATE) AS as_of FROM action_log
       WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id)"""
+
+
+def _users_and_catalog_sql(body: str) -> str:
+    from .catalog import CARDS_SQL
+    from .users import USER_ROWS_SQL
+    return "WITH " + USER_ROWS_SQL + "," + CARDS_SQL + body
+
+
+INTEREST_PRODUCT_CANDIDATES_SQL = _users_and_catalog_sql("""
+SELECT u.user_id, p.product_type, p.product_id, p.product_price
+FROM (SELECT user_id, unnest(product_type_list) AS product_type FROM user_info) u
+JOIN product_info p ON u.product_type = p.product_type""")

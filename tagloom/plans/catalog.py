@@ -195,3 +195,8 @@ SELECT DISTINCT product_id,
        'https://review.example.com/comment/productPageComments.action?productId=' || product_id
        || '&score=0&sortType=5&page=0&pageSize=10' AS review_url
 FROM product_info""")
+
+CSV_SCAN_INFERRED_SQL = ("WITH " + CARDS_SQL + """
+SELECT CAST(product_id AS BIGINT) AS product_id, nullif(product_name, '') AS product_name, product_price,
+       product_type, user_type
+FROM product_info""")

@@ -158,3 +158,12 @@ SELECT a.user_id, r.records, a.distinct_records,
                    lambda x, i: [f1, f2, f3, f4, f5, f6][i]) AS fields
 FROM agg a JOIN (SELECT user_id, count(*) AS records FROM shop_users GROUP BY user_id) r USING (user_id)
 """
+
+CATEGORY_LIST_CODEC_SQL = ("WITH " + USER_ROWS_SQL + """
+SELECT user_id, product_type_list, encoded, string_split(translate(encoded, '[] ''', ''), ',') AS decoded
+FROM (SELECT user_id, product_type_list,
+             '[' || array_to_string(list_transform(product_type_list, lambda x: '''' || x || ''''), ', ') || ']'
+             AS encoded
+      FROM user_info)""")
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_users"
