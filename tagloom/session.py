@@ -52,12 +52,18 @@ def build_session(master: str | None = "local[*]", app_name: str = "tagloom",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names; a fresh local one only when none is set."""
+    """The checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session without one gets a fresh temporary folder; on a
+    cluster a machine-local folder would not be shared, so the setting is required.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tagloom-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
