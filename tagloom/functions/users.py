@@ -16,11 +16,6 @@ def strip_edges(c: Column) -> Column:
     return F.trim(c)
 
 
-def is_decimal_text(c: Column) -> Column:
-    """True when the text, edge spaces removed, is a decimal number; false for null."""
-    return F.coalesce(strip_edges(c).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def parse_int_truncated(c: Column) -> Column:
     """Decimal text (edge spaces removed) to INT truncated toward zero, else null."""
     text = strip_edges(c)

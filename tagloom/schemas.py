@@ -1,6 +1,6 @@
 """Schemas of the raw inputs and of the tables the jobs build."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 
@@ -56,4 +56,3 @@ TAG_USER_CONSUMPTION = _s(("user_id", LongType()), ("user_sale_type", StringType
 TAG_USER_TIME = _s(("user_id", LongType()), ("user_time_type", StringType()))
 STACKED_TAGS = _s(("user_id", LongType()), ("tag_kind", StringType()), ("tag", StringType()))
 
-__all__ = [name for name in dir() if name.isupper()] + ["BooleanType"]
