@@ -83,7 +83,12 @@ def action_date_spine(log: DataFrame, months: int = 6) -> DataFrame:
 
 
 def interest_candidates(users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each user row paired with every catalogue row of each category in its interest list."""
+    """Each user row paired with every catalogue row of each category in its interest list.
+
+    The catalogue side is small beside the users and is broadcast when under the
+    threshold, keeping the users' partitioning; otherwise adaptive execution splits
+    the few category keys on both sides. (Salting the join was measured slower.)
+    """
     interests = users.select("user_id", F.explode("product_type_list").alias("product_type"))
     return interests.join(catalog.select("product_type", "product_id", "product_price"),
                           "product_type").select("user_id", "product_type", "product_id",
