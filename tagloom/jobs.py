@@ -36,7 +36,7 @@ def user_info_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean catalogue extracted from listing pages; written as ``product_info``."""
-    return write_table(workspace(spark, source_dir).catalog(), "product_info")
+    return write_table(workspace(spark, source_dir).catalog(stage=False), "product_info")
 
 
 def product_word_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def user_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product cards the catalogue drops, with the first reason; written as ``card_quarantine``."""
-    return write_table(catalog.card_quarantine(workspace(spark, source_dir).judged_cards()),
+    return write_table(catalog.card_quarantine(workspace(spark, source_dir).judged_cards(stage=False)),
                        "card_quarantine")
 
 
@@ -108,12 +108,13 @@ def action_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def crawl_page_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fetched listing page: product cards found and kept."""
     ws = workspace(spark, source_dir)
-    return catalog.crawl_page_stats(ws.raw.listing_pages, ws.judged_cards())
+    return catalog.crawl_page_stats(ws.raw.listing_pages, ws.judged_cards(stage=False))
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product: listings, fetches, price range and first and last fetch time."""
-    return catalog.product_price_history(catalog.catalog_with_fetch(workspace(spark, source_dir).judged_cards()))
+    return catalog.product_price_history(
+        catalog.catalog_with_fetch(workspace(spark, source_dir).judged_cards(stage=False)))
 
 
 def product_category_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

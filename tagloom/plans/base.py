@@ -56,18 +56,27 @@ class Workspace:
         return self._lazy("canonical_users", lambda: users.canonical_users(self.users()))
 
     # catalogue
-    def judged_cards(self) -> DataFrame:
+    def judged_cards(self, stage: bool = True) -> DataFrame:
+        """Every extracted card with the reason to drop it (the one Python step, so worth staging
+        when several jobs read it; ``stage=False`` for a single reader)."""
         return self._staged("judged_cards", lambda: catalog.extract_judged_cards(
-            self.raw.listing_pages, self.raw.category_personas, self.rules))
+            self.raw.listing_pages, self.raw.category_personas, self.rules), stage)
 
-    def catalog(self) -> DataFrame:
+    def catalog(self, stage: bool = True) -> DataFrame:
+        if not stage and "judged_cards" not in self._memo:
+            return catalog.catalog_from_judged(self.judged_cards(stage=False))
         return self._lazy("product_info", lambda: catalog.catalog_from_judged(self.judged_cards()))
 
-    def product_lookup(self) -> DataFrame:
+    def product_lookup(self, stage: bool = True) -> DataFrame:
+        if not stage and "judged_cards" not in self._memo:
+            return catalog.product_lookup(self.catalog(stage=False))
         return self._lazy("product_lookup", lambda: catalog.product_lookup(self.catalog()))
 
     def product_words(self, stage: bool = True) -> DataFrame:
-        """The product-word table; ``stage=False`` for a single reader skips writing it."""
+        """The product-word table; ``stage=False`` for a single reader skips writing it.
+
+        Segmentation reads the catalogue twice, so the cards are staged either way.
+        """
         return self._staged("product_word_info", lambda: words.product_words(
             self.catalog(), self.raw.seg_dict, self.raw.stop_words), stage)
 
@@ -87,13 +96,13 @@ class Workspace:
     def action_fact(self, stage: bool = True) -> DataFrame:
         """The action fact; ``stage=False`` for a single reader skips writing it."""
         return self._staged("action_info", lambda: actions.enrich(
-            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(), self.rules,
-            hot_source=self._hot_source(self.raw.action_log)), stage)
+            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(stage=False),
+            self.rules, hot_source=self._hot_source(self.raw.action_log)), stage)
 
     def action_fact_of(self, log: DataFrame) -> DataFrame:
         """The action fact of another log with this workspace's users and products."""
         return actions.enrich(actions.action_log_dedup(log), actions.users_dimension(self.users()),
-                              self.product_lookup(), self.rules, hot_source=self._hot_source(log))
+                              self.product_lookup(stage=False), self.rules, hot_source=self._hot_source(log))
 
 
 _WORKSPACES: dict[tuple[int, str], Workspace] = {}
