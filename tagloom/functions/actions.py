@@ -21,8 +21,14 @@ def known_action(action: Column, rules: R.ProfileRules = R.DEFAULT_RULES) -> Col
 
 
 def action_time_text(ts: Column) -> Column:
-    """Event time as 'yyyy-MM-dd HH:mm', zero padded; null for null."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm")
+    """Event time as 'yyyy-MM-dd HH:mm', zero padded; null for null.
+
+    Built from the wall-clock fields: ``date_format`` would pass a zone-less
+    time through the session zone and shift times inside a daylight-saving gap.
+    """
+    text = F.format_string("%04d-%02d-%02d %02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts))
+    return F.when(ts.isNotNull(), text)
 
 
 def hour_bucket_of_hour(hour: Column, rules: R.ProfileRules = R.DEFAULT_RULES) -> Column:

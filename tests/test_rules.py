@@ -103,3 +103,15 @@ def test_list_codec(spark):
     assert rows[0].e == "['美食', '影视']" and rows[0].d == ["美食", "影视"]
     assert rows[1].e == "[]" and rows[1].d == [""]
     assert rows[2].d == ["ab", "c"]
+
+
+def test_action_time_ignores_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:16 on 2024-03-10 does not exist in that zone; a zone-less time must keep it.
+        df = spark.createDataFrame([("2024-03-10 02:16:05",)], "t string").select(F.col("t").cast("timestamp_ntz").alias("ts"))
+        row = df.select(A.action_time_text(F.col("ts")), A.hour_bucket(F.col("ts"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tuple(row) == ("2024-03-10 02:16", "00~08时")
