@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, token_files
+from . import packing, simhash, token_files
 from .staging import fresh_folder
 
 FILE_BYTES = 32_000_000
@@ -42,3 +42,9 @@ def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences of at most 2,048 tokens as can be found."""
     return packing.pack_documents(table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
                                   end_id=0, capacity=2048)
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group near-duplicate documents: fingerprints of 4-word shingles that differ in at most 4 bits link."""
+    found = simhash.near_duplicates(table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-
 # A space before more white space or the end may belong to a longer run: no safe place to cut.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
@@ -29,13 +28,14 @@ def cut(text: str) -> list[str]:
 class PieceEncoder:
     """Encodes texts with ``encode``, which turns a list of pieces into packed 32-bit ids.
 
-    At most ``limit`` pieces are remembered; beyond that the memory starts afresh.
+    About ``limit`` pieces are remembered; beyond that only those met more than once stay.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 800_000):
         self._encode = encode
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._repeated: set[str] = set()
 
     def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The little-endian unsigned 32-bit ids of each text, a bounded amount of text at a time."""
@@ -50,13 +50,18 @@ class PieceEncoder:
         yield from self._encode_pieces(waiting)
 
     def _encode_pieces(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) > self._limit:
-            self._known = {}
         known = self._known
-        new = list(set().union(*texts).difference(known))
+        met = set().union(*texts)
+        new = list(met.difference(known))
+        self._repeated |= met.difference(new)
         known.update(zip(new, self._encode(new), strict=True))
         for pieces in texts:
             yield b"".join(map(known.__getitem__, pieces))
+        if len(known) > self._limit:
+            if len(self._repeated) > self._limit // 2:
+                self._repeated = set()
+            self._known = {piece: known[piece] for piece in self._repeated}
+            self._repeated = set()
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -74,8 +79,8 @@ def library_encoder(tokenizer_file: str) -> PieceEncoder:
         tokenizer.encode_special_tokens = True
 
         def encode(pieces: list[str]) -> Iterator[bytes]:
-            for at in range(0, len(pieces), 10_000):
-                for found in tokenizer.encode_batch_fast(pieces[at:at + 10_000], add_special_tokens=False):
-                    yield np.array(found.ids, dtype="<u4").tobytes()
+            for at in range(0, len(pieces), 1000):
+                for found in tokenizer.encode_batch_fast(pieces[at:at + 1000], add_special_tokens=False):
+                    yield array("I", found.ids).tobytes()
         _ENCODERS[tokenizer_file] = PieceEncoder(encode)
     return _ENCODERS[tokenizer_file]

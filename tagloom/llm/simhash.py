@@ -21,6 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import components
+from .staging import stage
+
 BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -52,3 +55,80 @@ def majority(hashes: np.ndarray) -> int:
         block = hashes[at:at + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8)
         counts += np.unpackbits(block, axis=1).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(counts * 2 > len(hashes)).tobytes(), "big")
+
+
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id and fingerprint (a signed long) of every row of ``documents`` (doc_id, text)."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
+                                             ["doc_id", "fingerprint"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        hashed, "doc_id long, fingerprint long")
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def segment_masks(max_distance: int) -> list[int]:
+    """Bit masks of the fewest segments of which two linked fingerprints share one up to a single bit."""
+    count = max_distance // 2 + 1
+    cuts = [BITS * i // count for i in range(count + 1)]
+    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+
+
+def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Pairs (a > b) of different fingerprints of ``prints`` (fingerprint) with few differing bits, each once."""
+    masks = segment_masks(max_distance)
+    variants = F.array(*[F.struct(F.lit(bit).alias("bit"),
+                                  F.col("fingerprint").bitwiseAND(F.lit(_signed(mask & ~(1 << bit)))).alias("rest"))
+                         for mask in masks for bit in range(BITS) if mask >> bit & 1])
+    index = prints.select("fingerprint", F.explode(variants).alias("v")).select("fingerprint", "v.*")
+    left = index.withColumnRenamed("fingerprint", "a")
+    right = index.withColumnRenamed("fingerprint", "b")
+    # A pair shares many index values; it counts in its first fitting segment, at its differing or else lowest bit.
+    differ = F.col("a").bitwiseXOR(F.col("b"))
+    place = F.lit(None).cast("int")
+    for mask in reversed(masks):
+        inside = differ.bitwiseAND(F.lit(_signed(mask)))
+        lowest = (mask & -mask).bit_length() - 1
+        # The number of zeros below the only differing bit; the sign bit has 63.
+        at = F.when(inside < 0, F.lit(BITS - 1)).otherwise(F.bit_count(inside - 1))
+        place = (F.when(inside == 0, F.lit(lowest)).when(F.bit_count(inside) == 1, at).otherwise(place))
+    return (left.join(right, ["bit", "rest"])
+            .filter((F.col("a") > F.col("b")) & (F.bit_count(differ) <= max_distance) & (F.col("bit") == place))
+            .select("a", "b"))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                    max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """doc_id, fingerprint (a signed long) and component_id of every row of ``documents`` (doc_id, text).
+
+    component_id is the least doc_id that links lead to, the document's own included. Null and
+    empty texts have fingerprint 0 and link like others. Rows without a doc_id take part, and a
+    component of nothing else has a null id. Repeated rows stay; no rows give no rows.
+    """
+    hashed = stage(fingerprints(documents, shingle_words), "fingerprints")
+    # Exact copies share a fingerprint, so only different ones are compared.
+    prints = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "different-fingerprints")
+    found = components(links(prints.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
+    rooted = stage(prints.join(found, "fingerprint", "left")
+                   .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "roots")
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    members = stage(rooted.join(names, "root").select("fingerprint", "component_id"), "members")
+    return hashed.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``documents`` without near duplicates: of each component the one with the least doc_id.
+
+    Rows that repeat a kept doc_id stay with it, and so do rows without a doc_id.
+    """
+    groups = near_duplicates(documents, shingle_words, max_distance)
+    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
