@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, simhash, token_files
+from . import packing, quality, simhash, token_files
 from .staging import fresh_folder
 
 FILE_BYTES = 32_000_000
@@ -48,3 +48,8 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group near-duplicate documents: fingerprints of 4-word shingles that differ in at most 4 bits link."""
     found = simhash.near_duplicates(table(spark, source_dir, "documents"), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repeats, and say whether the quality rules keep it."""
+    return quality.judge(table(spark, source_dir, "documents"))
