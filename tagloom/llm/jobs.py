@@ -10,10 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, quality, simhash, token_files
+from . import packing, pseudonyms, quality, simhash, token_files
 from .staging import fresh_folder
 
 FILE_BYTES = 32_000_000
+PSEUDONYM_KEY = "spark.tagloom.pseudonymKey"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,12 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and say whether the quality rules keep it."""
     return quality.judge(table(spark, source_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with the personal data in their texts replaced by pseudonyms, and how many values were.
+
+    ``spark.tagloom.pseudonymKey`` holds the key; without it the pseudonyms are the same for everybody.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, "tagloom")
+    return pseudonyms.pseudonymise(table(spark, source_dir, "documents"), key, count_as="n_replaced")
