@@ -10,9 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import packing, pseudonyms, quality, simhash, token_files
+from . import language_model, packing, pseudonyms, quality, repeats, simhash, token_files, urls, vector_search
 from .staging import fresh_folder
 
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
 FILE_BYTES = 32_000_000
 PSEUDONYM_KEY = "spark.tagloom.pseudonymKey"
 
@@ -63,3 +65,29 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     key = spark.conf.get(PSEUDONYM_KEY, "tagloom")
     return pseudonyms.pseudonymise(table(spark, source_dir, "documents"), key, count_as="n_replaced")
+
+
+def repeated_text_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every byte under a 200-byte string that occurs again, and describe what stays of each document."""
+    return repeats.without_repeats(table(spark, source_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a language model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score(table(spark, source_dir, "documents"), held_out)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by the URL rules, or by what a classifier learned from the pages they decide."""
+    return urls.judge(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in whole 256ths."""
+    vectors = table(spark, source_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(
+            F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double"))
+            .otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("vector"))
+    found = vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+    return found.withColumn("score", F.col("score").cast("long"))
