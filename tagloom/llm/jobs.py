@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_model, packing, pseudonyms, quality, repeats, simhash, token_files, urls, vector_search
+from . import byte_bpe, language_model, packing, pseudonyms, quality, repeats, simhash, token_files, urls, vector_search
 from .staging import fresh_folder
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
@@ -91,3 +91,10 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
             .otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("vector"))
     found = vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"), 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode the ids again and give the digests of both."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, source_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
