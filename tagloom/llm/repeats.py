@@ -161,22 +161,32 @@ def _match(part: pa.Table) -> pa.Table:
     hashes = np.concatenate([h[5] for h in heads])
     values, count = np.unique(hashes, return_counts=True)
     common = values[count > 1]
-    ids, keys, firsts, counts, anchors, done, texts = [], [], [], [], [], [], []
+    # Equal stretches are settled without sorting; one of them stays for others to find.
+    seen: dict[bytes, int] = {}
+    texts, owners, counts, anchors, settled_here, rows = [], [], [], [], [], []
     for doc_ids, text_keys, first, number, anchor, own, known, data in heads:
         ends = np.cumsum(number + LENGTH - 1)
         for i in np.flatnonzero(np.isin(own, common)).tolist():
-            ids.append(doc_ids[i])
-            texts.append(data[ends[i] - number[i] - LENGTH + 1:ends[i]])
-        chosen = np.isin(own, common)
-        for target, source in ((keys, text_keys), (firsts, first), (counts, number), (anchors, anchor), (done, known)):
-            target.append(source[chosen])
-    rows = []
+            text = data[ends[i] - number[i] - LENGTH + 1:ends[i]]
+            owner = (doc_ids[i], int(text_keys[i]), int(first[i]))
+            at = seen.setdefault(text, len(texts))
+            if at == len(texts):
+                texts.append(text)
+                owners.append(owner)
+                counts.append(int(number[i]))
+                anchors.append(int(anchor[i]))
+                settled_here.append(bool(known[i]))
+                continue
+            if not known[i]:
+                rows.append((*owner, owner[2] + len(text)))
+            if not settled_here[at]:
+                rows.append((*owners[at], owners[at][2] + len(text)))
+                settled_here[at] = True
     if texts:
-        keys, firsts, counts, done = map(np.concatenate, (keys, firsts, counts, done))
-        for i, found in enumerate(repeated_starts(texts, np.concatenate(anchors), counts)):
-            if found.any() and not done[i]:
-                edges = np.flatnonzero(np.diff(np.r_[False, found, False])).reshape(-1, 2) + firsts[i]
-                rows += [(ids[i], keys[i], a, b + LENGTH - 1) for a, b in edges.tolist()]
+        for i, found in enumerate(repeated_starts(texts, np.array(anchors), np.array(counts))):
+            if found.any() and not settled_here[i]:
+                edges = np.flatnonzero(np.diff(np.r_[False, found, False])).reshape(-1, 2) + owners[i][2]
+                rows += [(*owners[i][:2], a, b + LENGTH - 1) for a, b in edges.tolist()]
     columns = list(zip(*rows, strict=True)) or [[]] * 4
     return pa.concat_tables([settled, pa.table([pa.array(c, pa.int64()) for c in columns], names=settled.column_names)])
 
