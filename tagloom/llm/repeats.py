@@ -102,7 +102,7 @@ def _cut(documents: list[tuple[int | None, int, bytes, int]], parts: int) -> Ite
     part = (hashes[single] % np.uint64(parts)).astype(np.int64)
     single = single[np.argsort(part, kind="stable")]
     part = np.sort(part)
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     for rows in np.split(single, np.flatnonzero(np.diff(part)) + 1):
         own = owners[rows]
         packed = pickle.dumps((
@@ -239,7 +239,7 @@ def _with_spans(documents: DataFrame) -> DataFrame:
 def _remove(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """``data`` without the spans, and the number of gaps that leaves."""
     kept, at, runs = [], 0, 0
-    for span in spans or ():
+    for span in () if spans is None else spans:
         if span["start"] > at or not runs:
             kept.append(data[at:span["start"]])
             runs += 1
