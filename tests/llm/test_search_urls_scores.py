@@ -121,8 +121,8 @@ def test_token_files_give_single_documents_back(spark, tmp_path):
     for doc_id in [None, -4, 1, 3, 7, 9]:
         assert (index[doc_id].start, index[doc_id].n_tokens) == (start, len(ids[doc_id]))
         start += len(ids[doc_id])
-    part = next(p for p in (tmp_path / "ids").glob("part-*") if p.stat().st_size > 300)
+    part = max((tmp_path / "ids").glob("part-*"), key=lambda p: p.stat().st_size)
     content = bytearray(part.read_bytes())
-    content[20] ^= 255
+    content[12] ^= 255
     with pytest.raises(Exception):
         list(token_files.documents_in(bytes(content)))
