@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import rules as R
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def strip_edges(c: Column) -> Column:
@@ -19,8 +19,9 @@ def strip_edges(c: Column) -> Column:
 def parse_int_truncated(c: Column) -> Column:
     """Decimal text (edge spaces removed) to INT truncated toward zero, else null."""
     text = strip_edges(c)
-    as_decimal = text.try_cast("decimal(38,10)")
-    return F.when(text.rlike(DECIMAL_PATTERN), as_decimal.try_cast("int"))
+    # The digits before the point, so that no fraction is ever rounded up; ".5" has none.
+    whole = F.regexp_replace(F.regexp_extract(text, r"^[+-]?[0-9]*", 0), r"^[+-]?$", "0")
+    return F.when(text.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
 
 
 def parse_decimal_double(c: Column) -> Column:

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import rules as R
 from ..session import ensure_checkpoint_dir, output_root, splits_skewed_joins
@@ -96,24 +97,41 @@ class Workspace:
     def action_fact(self, stage: bool = True) -> DataFrame:
         """The action fact; ``stage=False`` for a single reader skips writing it."""
         return self._staged("action_info", lambda: actions.enrich(
-            self.log_dedup(), actions.users_dimension(self.users()), self.product_lookup(stage=False),
-            self.rules, hot_source=self._hot_source(self.raw.action_log)), stage)
+            self.log_dedup(), *self._dimensions(), self.rules,
+            hot_source=self._hot_source(self.raw.action_log)), stage)
+
+    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Users and products by key, as written tables.
+
+        Adaptive execution splits a hot key only when both sides of a join come straight from a shuffle,
+        which an aggregate on the join key doesn't.
+        """
+        return (self._staged("user_dimension", lambda: actions.users_dimension(self.users())),
+                self._staged("product_dimension", lambda: self.product_lookup(stage=False)))
 
     def action_fact_of(self, log: DataFrame) -> DataFrame:
         """The action fact of another log with this workspace's users and products."""
-        return actions.enrich(actions.action_log_dedup(log), actions.users_dimension(self.users()),
-                              self.product_lookup(stage=False), self.rules, hot_source=self._hot_source(log))
+        return actions.enrich(actions.action_log_dedup(log), *self._dimensions(), self.rules,
+                              hot_source=self._hot_source(log))
+
+
+_WORKSPACES: dict[tuple[int, str], tuple[object, Workspace]] = {}
 
 
-_WORKSPACES: dict[tuple[int, str], Workspace] = {}
+def _input_state(spark: SparkSession, source_dir: str) -> object:
+    """A value that changes when input files are added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return tuple(files.agg(F.count("*"), F.bit_xor("file")).first())
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The session's shared workspace for an input folder."""
+    """The session's shared workspace for an input folder; changed input files start a new one."""
     key = (id(spark), source_dir)
-    if key not in _WORKSPACES:
-        _WORKSPACES[key] = Workspace(spark, source_dir)
-    return _WORKSPACES[key]
+    state = _input_state(spark, source_dir)
+    if key not in _WORKSPACES or _WORKSPACES[key][0] != state:
+        _WORKSPACES[key] = (state, Workspace(spark, source_dir))
+    return _WORKSPACES[key][1]
 
 
 def clear_workspaces() -> None:

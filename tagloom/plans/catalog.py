@@ -31,7 +31,7 @@ def judged_cards(cards: DataFrame, pages: DataFrame, personas: DataFrame,
         F.when(F.col("title").isNull(), "no_title")
         .when(F.col("link").isNull(), "no_link")
         .when(price.isNull(), "bad_price")
-        .when(F.col("product_type").isNull() | F.col("user_type").isNull(), "no_category")
+        .when(F.col("product_type").isNull(), "no_category")
         .when(T.contains_any(title, rules.second_hand_keywords), "second_hand")
         .alias("reason"))
 

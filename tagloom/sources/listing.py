@@ -9,6 +9,7 @@ streams pages to the workers in Arrow batches; everything after the extraction
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -113,12 +114,16 @@ def extract_cards(html: str, page_url: str, card_token: str = R.CARD_CLASS_TOKEN
     A card is an element whose class holds ``card_token``. In its first ``div``
     of class exactly ``name_class`` the title is all text of the first ``em``
     inside an ``a`` and the link is the ``href`` of the first ``a``, resolved
-    against the page URL. The price text is that of the first ``i`` in the first
-    ``div`` of class exactly ``price_class``. Missing parts are None.
+    against the page URL; a link that is no valid URL counts as missing. The price text is that of the first ``i`` in the first
+    ``div`` of class exactly ``price_class``. Missing parts are None. A page that
+    can't be parsed to its end gives the cards before the fault.
     """
     builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    try:
+        builder.feed(html or "")
+        builder.close()
+    except (AssertionError, ValueError) as fault:
+        logging.getLogger(__name__).warning("page %s is readable only in part: %s", page_url, fault)
     for el in _elements(builder.root):
         if card_token not in el.attrs.get("class", "").split():
             continue
@@ -131,7 +136,10 @@ def extract_cards(html: str, page_url: str, card_token: str = R.CARD_CLASS_TOKEN
                 title = _text(em)
             a = next((x for x in _elements(name_div) if x.tag == "a"), None)
             if a is not None and "href" in a.attrs:
-                link = urljoin(page_url or "", a.attrs["href"])
+                try:
+                    link = urljoin(page_url or "", a.attrs["href"])
+                except ValueError:
+                    link = None
         price_div = next((d for d in _elements(el)
                           if d.tag == "div" and d.attrs.get("class") == price_class), None)
         if price_div is not None:
