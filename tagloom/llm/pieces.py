@@ -2,7 +2,8 @@
 
 The tokenizers used here never join characters across the start of a white-space
 run. A text can therefore be cut before a space and its pieces encoded on their
-own; the ids of frequent pieces are remembered instead of computed again.
+own; the ids of frequent pieces are remembered instead of computed again. New pieces are cut
+once more where a word meets punctuation or a line ends, so a word is encoded once whatever follows it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from collections.abc import Callable, Iterable, Iterator
 # A space before more white space or the end may belong to a longer run: no safe place to cut.
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+# Without İ, whose lower case ends in a mark that joins what follows.
+_LETTER = "A-Za-z0-9À-ÖØ-öø-įı-ž"
+# No cut before an apostrophe, which may start a token such as 's.
+_INNER_CUT = re.compile(rf"(?<=[{_LETTER}])(?=[!-&(-/:-@\[-`{{-~])|(?<=\S)(?=\n)|(?<=\S\n)(?=[{_LETTER}])")
 _TEXT_CHARS = 2_000_000
 
 
@@ -52,9 +57,14 @@ class PieceEncoder:
     def _encode_pieces(self, texts: list[list[str]]) -> Iterator[bytes]:
         known = self._known
         met = set().union(*texts)
-        new = list(met.difference(known))
+        new = met.difference(known)
         self._repeated |= met.difference(new)
-        known.update(zip(new, self._encode(new), strict=True))
+        inner = {piece: parts for piece in new if len(parts := _INNER_CUT.split(piece)) > 1}
+        parts = set().union(*inner.values())
+        unknown = list((new.difference(inner) | parts).difference(known))
+        self._repeated |= parts.difference(unknown)
+        known.update(zip(unknown, self._encode(unknown), strict=True))
+        known.update((piece, b"".join(map(known.__getitem__, parts))) for piece, parts in inner.items())
         for pieces in texts:
             yield b"".join(map(known.__getitem__, pieces))
         if len(known) > self._limit:
