@@ -1,6 +1,7 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
+Distinct counts use HyperLogLog++ (``approx_count_distinct``), or for many groups
+HyperLogLog sketches that start small and grow with their group; quantiles use
 Greenwald-Khanna summaries (``percentile_approx``): both are mergeable sketches
 that Spark builds per task and combines after the shuffle, so their memory does
 not grow with the data.
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Sketches of 2 to this power cells at most: a relative standard deviation of about 0.01.
+SKETCH_LOG_CELLS = 13
 # Quantile summaries keep rank error under 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10000
 TIER_QUANTILES = (0.5, 0.7, 0.9, 0.99)
 
 
-def approx_distinct_users_per_product(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return fact.groupBy("product_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("users_estimate"))
+def approx_distinct_users_per_product(fact: DataFrame, log_cells: int = SKETCH_LOG_CELLS) -> DataFrame:
+    """Most products have few users, for which a sketch of full size would outweigh the users themselves."""
+    sketches = fact.groupBy("product_id").agg(F.hll_sketch_agg("user_id", F.lit(log_cells)).alias("users"))
+    return sketches.select("product_id", F.greatest(F.hll_sketch_estimate("users"), F.lit(1)).cast("long")
+                           .alias("users_estimate"))
 
 
 def approx_daily_active_users(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
