@@ -5,7 +5,8 @@ of documents (language and source) gets a centre and a covariance by the minimum
 covariance determinant: start from medians and quartile ranges, then repeatedly keep the
 closest three quarters of the group and estimate from those alone, so junk
 can't widen the picture of normal text. A document is rejected when its Mahalanobis
-distance from the centre is beyond a limit.
+distance from the centre is beyond a limit. Groups too small for an estimate of their own are
+judged by that of all documents in their language, or of all documents if the language is small too.
 
 Everything is built from DataFrame functions.
 """
@@ -101,28 +102,45 @@ def _squared_distance() -> Column:
     return total
 
 
-def _with_group(points: DataFrame, groups: DataFrame) -> DataFrame:
+def _pools(points: DataFrame) -> DataFrame:
+    """For each language and source the ``pool`` whose estimate judges it, and those that it ``feeds``."""
+    groups = stage(points.groupBy("lang", "source").agg(F.count("*").alias("n")), "quality-group-sizes")
+    languages = groups.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least")).select(
+        F.col("lang").alias("own_lang"), "n_lang", "least")
+    everything_judges = F.lit(bool(languages.filter(F.col("n_lang") < MIN_GROUP).limit(1).count()))
+    own, language, everything = (F.to_json(F.struct(F.lit(len(names)).alias("keys"), *names))
+                                 for names in (["lang", "source"], ["lang"], []))
+    large, large_language = F.col("n") >= MIN_GROUP, F.col("n_lang") >= MIN_GROUP
+    feeds = F.array_compact(F.array(
+        F.when(large, own), F.when(large_language & (F.col("least") < MIN_GROUP), language),
+        F.when(everything_judges, everything)))
+    return stage(groups.join(languages, F.col("lang").eqNullSafe(F.col("own_lang"))).select(
+        "lang", "source", F.when(large, own).when(large_language, language).otherwise(everything).alias("pool"),
+        feeds.alias("feeds")), "quality-pools")
+
+
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     found = groups.withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
-    return points.join(found, points.lang.eqNullSafe(found.group_lang) &
-                       points.source.eqNullSafe(found.group_source)).drop("group_lang", "group_source")
+    return rows.join(found, rows.lang.eqNullSafe(found.group_lang) & rows.source.eqNullSafe(found.group_source)
+                     ).drop("group_lang", "group_source")
 
 
 def _start(points: DataFrame) -> DataFrame:
     """Medians as centres and quartile ranges as spreads."""
-    quartiles = points.groupBy("lang", "source").agg(
+    quartiles = points.groupBy("pool").agg(
         *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in FEATURES])
     columns = []
     for i, name in enumerate(FEATURES):
         spread = F.greatest((F.get(name, 2) - F.get(name, 0)) / 1.349, F.lit(LEAST_SPREAD[name]))
         columns += [F.get(name, 1).alias(f"centre_{i}"), (1 / spread).alias(f"w_{i}_{i}")]
         columns += [F.lit(0.0).alias(f"w_{i}_{j}") for j in range(i)]
-    return stage(quartiles.select("lang", "source", *columns), "quality-groups")
+    return stage(quartiles.select("pool", *columns), "quality-groups")
 
 
 def _estimate(points: DataFrame) -> DataFrame:
-    """Centre and whitening (the inverse of the covariance's Cholesky factor) of each group."""
+    """Centre and whitening (the inverse of the covariance's Cholesky factor) of each pool."""
     size = len(FEATURES)
-    groups = points.groupBy("lang", "source").agg(
+    groups = points.groupBy("pool").agg(
         *[F.avg(name).alias(f"centre_{i}") for i, name in enumerate(FEATURES)],
         *[(F.covar_pop(FEATURES[i], FEATURES[j]) * CONSISTENCY
            + (LEAST_SPREAD[FEATURES[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
@@ -139,33 +157,33 @@ def _estimate(points: DataFrame) -> DataFrame:
             for k in range(j, i):
                 rest -= F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             groups = groups.withColumn(f"w_{i}_{j}", rest / F.col(f"l_{i}_{i}"))
-    return stage(groups.select("lang", "source", *[f"centre_{i}" for i in range(size)],
+    return stage(groups.select("pool", *[f"centre_{i}" for i in range(size)],
                                *[f"w_{i}_{j}" for i in range(size) for j in range(i + 1)]), "quality-groups")
 
 
 def judge(documents: DataFrame) -> DataFrame:
     """Every row of ``documents`` (doc_id, text, lang, source) with its counts, base_failed, distance and kept.
 
-    ``distance`` is the squared distance from the row's group; it is null, and only the fixed rules count, for
-    rows that fail them and for groups with fewer than MIN_GROUP others. Rows with a null language or source
+    ``distance`` is the squared distance from the row's group, or from a wider one if fewer than MIN_GROUP rows
+    of the group pass the fixed rules; it is null for rows that fail them. Rows with a null language or source
     form groups of their own. Repeated rows are judged alike; no rows give no rows.
     """
     counts = stage(_features(text_statistics(documents)), "text-statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (F.lit(100) * F.col("n_repeat_words") > F.lit(MAX_REPEATED_PERCENT) * F.col("n_words")))
     points = counts.filter("NOT base_failed")
-    large = points.groupBy("lang", "source").count().filter(F.col("count") >= MIN_GROUP).drop("count")
-    groups = _with_group(_start(points), stage(large, "quality-large-groups"))
+    pools = _pools(points)
+    members = _with_group(points, pools.select("lang", "source", F.explode("feeds").alias("pool")))
+    groups = _start(members)
     for _ in range(STEPS):
-        near = _with_group(points, groups).withColumn("distance", _squared_distance())
-        limit = stage(near.groupBy("lang", "source").agg(
+        near = members.join(groups, "pool").withColumn("distance", _squared_distance())
+        limit = stage(near.groupBy("pool").agg(
             F.percentile_approx("distance", SHARE, 1000).alias("limit")), "quality-limits")
-        groups = _estimate(_with_group(near, limit).filter("distance <= limit"))
-    found = groups.withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
+        groups = _estimate(near.join(limit, "pool").filter("distance <= limit"))
+    found = pools.drop("feeds").join(groups, "pool").withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
     judged = counts.join(found, ~F.col("base_failed") & counts.lang.eqNullSafe(found.group_lang)
                          & counts.source.eqNullSafe(found.group_source), "left")
     distance = _squared_distance()
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", distance.alias("distance"),
-                         (~F.col("base_failed") & F.coalesce(distance <= MAX_SQUARED_DISTANCE, F.lit(True)))
-                         .alias("kept"))
+                         (~F.col("base_failed") & (distance <= MAX_SQUARED_DISTANCE)).alias("kept"))

@@ -38,8 +38,11 @@ def test_outliers_are_rejected_although_a_fifth_of_the_group_is_junk(spark):
         word = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(20, 400))]
         return " ".join(w + ("&&&" if junk else "") for w in word)
     rows = [(i, text(i % 5 == 0), "en", "s", i % 5 == 0) for i in range(400)]
-    rows += [(1000, text(True), "en", "small", False)]
+    # Sources and languages too small for a picture of their own.
+    rows += [(1000 + i, text(i % 5 == 0), lang, source, i % 5 == 0)
+             for i, (lang, source) in enumerate([("en", "small")] * 10 + [("fr", None)] * 10 + [(None, "s")] * 10)]
     found = quality.judge(spark.createDataFrame(
         rows, "doc_id long, text string, lang string, source string, kept boolean"))
-    wrong = [r.doc_id for r in found.collect() if r.kept == (r.doc_id < 1000 and r.doc_id % 5 == 0)]
-    assert wrong == []
+    judged = found.collect()
+    assert [r.doc_id for r in judged if r.kept == (r.doc_id % 5 == 0)] == []
+    assert [r.doc_id for r in judged if r.distance is None] == []
