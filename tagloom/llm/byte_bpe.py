@@ -2,7 +2,8 @@
 
 Encoding keeps a table of tokens by word and place. One step joins neighbouring tokens to the
 merge table and contracts, in each word, the leftmost pair of least rank; steps repeat until no
-word has a pair left. Decoding joins ids to their bytes and aggregates them in order.
+word has a pair left. Long words contract many places of that pair in one step, and only their current
+tokens are kept after a bounded number of steps. Decoding joins ids to their bytes and aggregates them in order.
 Both run in DuckDB on the different words of a task's texts, of which frequent ones are remembered.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tempfile
 from collections.abc import Iterator
 
 import duckdb
@@ -25,6 +27,9 @@ from .pieces import PieceEncoder
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WORDS_AT_ONCE = 50_000
 _REMEMBERED = 400_000
+# Bytes from which a word counts as long, and rows that a recursion may hold.
+_LONG = 100
+_ROWS = 3_000_000
 
 # letters: word, place, token. A merged token's id is also its rank. Finished words drop out of the recursion,
 # so each word's last step has its result.
@@ -49,12 +54,66 @@ QUALIFY step = max(step) OVER (PARTITION BY word)
 ORDER BY word, place
 """
 
+# The same for long words, up to the step ``last``: all places of the chosen pair contract at once, every other one where
+# they overlap. After a place whose new token makes a pair of lesser rank with a neighbour, the rest wait, as that goes first.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE tokens(word, place, token, step) AS (
+  SELECT word, place, token, 0 FROM letters
+  UNION ALL
+  SELECT word, place, CASE WHEN taken THEN least ELSE token END, step + 1
+  FROM (
+    SELECT word, place, token, step, least, taken, lag(taken, 1, false) OVER (PARTITION BY word ORDER BY place) AS gone
+    FROM (
+      SELECT word, place, token, step, least,
+             turn AND place <= coalesce(min(CASE WHEN turn AND lesser THEN place END) OVER (PARTITION BY word), place) AS taken
+      FROM (
+        SELECT word, place, token, step, least, twice OR l.first IS NOT NULL OR r.first IS NOT NULL AS lesser,
+               chosen IS NOT NULL AND (number - coalesce(max(CASE WHEN chosen IS NULL THEN number END) OVER (
+                 PARTITION BY word ORDER BY place ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS turn
+        FROM (
+          SELECT *, CASE WHEN merged = least THEN least END AS chosen
+          FROM (
+            SELECT word, place, token, step, number, before, later, merged, twice,
+                   min(merged) OVER (PARTITION BY word) AS least
+            FROM (
+              SELECT word, place, token, step, lag(token) OVER own AS before, lead(token) OVER own AS following,
+                     lead(token, 2) OVER own AS later, row_number() OVER own AS number
+              FROM tokens WHERE step < $last WINDOW own AS (PARTITION BY word ORDER BY place)
+            ) LEFT JOIN merges ON token = first AND following = second
+          )
+          WHERE least IS NOT NULL
+        )
+        LEFT JOIN lesser_merges l ON l.first = before AND l.second = chosen AND l.merged < chosen
+        LEFT JOIN lesser_merges r ON r.first = chosen AND r.second = later AND r.merged < chosen
+      )
+    )
+  )
+  WHERE NOT gone
+)
+SELECT word, place, token, step FROM tokens
+QUALIFY step = max(step) OVER (PARTITION BY word)
+ORDER BY word, place
+"""
+
 DECODE_SQL = """
 SELECT run, string_agg(bytes, '' ORDER BY place) AS text
 FROM ids JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 
+def _groups(words: list[bytes], sizes: list[int], most: int) -> Iterator[list[bytes]]:
+    """``words`` in groups whose ``sizes`` sum to at most ``most``; a larger word is a group of its own."""
+    group, total = [], 0
+    for word, size in zip(words, sizes, strict=True):
+        if group and total + size > most:
+            yield group
+            group, total = [], 0
+        group.append(word)
+        total += size
+    if group:
+        yield group
+
+
 class Codec:
     """Encodes and decodes with the ranks of a .tiktoken file."""
 
@@ -66,8 +125,16 @@ class Codec:
         self.starts_word[[rank for token, rank in self.ranks.items() if token[:1] == b" "]] = True
         merges = [(self.ranks[token[:i]], self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
                   for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
-        self.session = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        self._table("merges", pd.DataFrame(merges, columns=["first", "second", "merged"]))
+        # Only words of millions of bytes need it.
+        self.spilled = tempfile.TemporaryDirectory(prefix="byte-bpe-")
+        self.session = duckdb.connect(config={
+            "threads": 1, "memory_limit": "400MB", "temp_directory": self.spilled.name})
+        # twice: the merged token and another one like it make a pair of lesser rank.
+        twice = {first for first, second, rank in merges if first == second and rank < first}
+        self._table("merges", pd.DataFrame([(*m, m[2] in twice) for m in merges],
+                                           columns=["first", "second", "merged", "twice"]))
+        self._table("lesser_merges", pd.DataFrame([m for m in merges if m[2] < max(m[:2])],
+                                                  columns=["first", "second", "merged"]).astype("int64"))
         # Each byte stands as the character of the same number.
         self._table("vocabulary", pd.DataFrame({"token": self.ranks.values(),
                                                 "bytes": [t.decode("latin-1") for t in self.ranks]}))
@@ -79,58 +146,50 @@ class Codec:
         self.session.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.session.unregister("incoming")
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each word, which is not empty."""
+    def _letters(self, words: list[bytes]) -> pd.DataFrame:
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths)
         letters = np.frombuffer(b"".join(words), dtype=np.uint8)
-        self._table("letters", pd.DataFrame({
+        return pd.DataFrame({
             "word": np.repeat(np.arange(len(words)), lengths),
-            "place": np.arange(len(letters)) - np.repeat(ends - lengths, lengths), "token": self.letters[letters]}))
+            "place": np.arange(len(letters)) - np.repeat(ends - lengths, lengths), "token": self.letters[letters]})
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word, which is not empty."""
+        self._table("letters", self._letters(words))
         found = self.session.execute(ENCODE_SQL).fetchnumpy()
         packed = found["token"].astype("<u4").tobytes()
         cuts = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def _merge_long(self, words: list[bytes]) -> list[bytes]:
+        """The same for words of any length: finished ones leave after each bounded recursion."""
+        packed = [b""] * len(words)
+        tokens = self._letters(words)
+        while len(tokens):
+            last = max(1, _ROWS // len(tokens))
+            self._table("letters", tokens)
+            found = self.session.execute(ENCODE_LONG_SQL, {"last": last}).df()
+            unfinished = found["step"] == last
+            for word, own in found[~unfinished].groupby("word")["token"]:
+                packed[word] = own.to_numpy().astype("<u4").tobytes()
+            tokens = found[unfinished].drop(columns="step")
+        return packed
+
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         for at in range(0, len(pieces), _WORDS_AT_ONCE):
             split = [[w.encode() for w in SPLIT.findall(p)] for p in pieces[at:at + _WORDS_AT_ONCE]]
             words = {w: self.ranks.get(w) for w in set().union(*split)}
             known = {w: rank.to_bytes(4, "little") for w, rank in words.items() if rank is not None}
-            # Places fit 16 bits; a longer word goes to its own, slower way.
             new = [w for w, rank in words.items() if rank is None]
-            short = [w for w in new if len(w) < 65536]
-            if short:
-                known.update(zip(short, self._merge(short), strict=True))
-            known.update((w, self._merge_long(w)) for w in new if len(w) >= 65536)
+            short, long = [w for w in new if len(w) < _LONG], [w for w in new if len(w) >= _LONG]
+            # A short word of n bytes takes up to n * (n + 1) / 2 rows.
+            for own in _groups(short, [len(w) * (len(w) + 1) // 2 for w in short], _ROWS):
+                known.update(zip(own, self._merge(own), strict=True))
+            for own in _groups(long, [len(w) for w in long], _ROWS // 30):
+                known.update(zip(own, self._merge_long(own), strict=True))
             yield from (b"".join(map(known.__getitem__, s)) for s in split)
 
-    def _merge_long(self, word: bytes) -> bytes:
-        """The same contraction for a word of any length: pairs wait in a heap by rank and place."""
-        import heapq
-        tokens = [word[i:i + 1] for i in range(len(word))]
-        after = [*range(1, len(word)), -1]
-        before = list(range(-1, len(word) - 1))
-        waiting: list[tuple[int, int, bytes]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] >= 0:
-                pair = tokens[at] + tokens[after[at]]
-                if pair in self.ranks:
-                    heapq.heappush(waiting, (self.ranks[pair], at, pair))
-        for i in range(len(word) - 1):
-            offer(i)
-        while waiting:
-            _, at, pair = heapq.heappop(waiting)
-            if tokens[at] and after[at] >= 0 and tokens[at] + tokens[after[at]] == pair:
-                gone = after[at]
-                tokens[at], tokens[gone], after[at] = pair, b"", after[gone]
-                if after[at] >= 0:
-                    before[after[at]] = at
-                offer(at)
-                offer(before[at])
-        return np.array([self.ranks[t] for t in tokens if t], dtype="<u4").tobytes()
-
     def decode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The bytes that packed ids stand for; ids are cut where a token starts with a space."""
         runs = []

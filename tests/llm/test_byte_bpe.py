@@ -17,6 +17,8 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, rank_file):
     rng = random.Random(1)
     texts = [None, "", " ", "the cat, the  cat\n\n", "naïve Ünïcode 12345 's it's  \t x", "\0 a\0", "a" * 500,
              "<|endoftext|>", "日本語 text", "zq" * 40_000]
+    texts += ["-" * 6_000, "zq" * 10_000, " " * 65_000 + "x", "ab" * 35_000, "e" * 6_000 + "日本" * 4_000]
+    texts += ["".join(rng.choice("etaoinshrdlu語") for _ in range(n)) for n in (99, 100, 101, 250, 2_000)]
     texts += ["".join(rng.choice(" \n\t\x1c　ab'sé1.,ΣТи") for _ in range(rng.randrange(40))) for _ in range(400)]
     codec = byte_bpe.codec(rank_file)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=codec.ranks, special_tokens={})
