@@ -56,18 +56,18 @@ def _covered() -> Column:
           s -> s.n)""")
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
+def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
     """Counts for every row of ``documents`` (doc_id, text, lang, source), which keep their names.
 
     n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a word that equal an
-    earlier one) and n_repeat_words. A null text has no words.
+    earlier one) and n_repeat_words. A null text has no words. Columns named in ``carried`` stay.
     """
     text = F.coalesce("text", F.lit(""))
     in_words = F.translate(text, SPACES, "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     hashes = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
     counted = documents.select(
-        "doc_id", "lang", "source", hashes.alias("hashes"),
+        *carried, "doc_id", "lang", "source", hashes.alias("hashes"),
         F.char_length(in_words).cast("long").alias("word_chars"),
         F.char_length(F.translate(in_words, SYMBOLS, "")).alias("no_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"))
@@ -75,7 +75,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = F.when(repeats, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
     return (windowed.select("*", ordered.alias("sorted"))
-            .select("doc_id", "lang", "source", F.size("hashes").cast("long").alias("n_words"), "word_chars",
+            .select(*carried, "doc_id", "lang", "source", F.size("hashes").cast("long").alias("n_words"), "word_chars",
                     (F.col("word_chars") - F.col("no_symbols")).cast("long").alias("n_symbols"), "n_dup_lines",
                     F.coalesce(_covered(), F.lit(0)).cast("long").alias("n_repeat_words")))
 
@@ -161,14 +161,22 @@ def _estimate(points: DataFrame) -> DataFrame:
                                *[f"w_{i}_{j}" for i in range(size) for j in range(i + 1)]), "quality-groups")
 
 
-def judge(documents: DataFrame) -> DataFrame:
+def keep(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns; ids may be null or repeated."""
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select("doc_id", "text", "lang", "source", row.alias("row"))
+    return judge(rows, "row").filter("kept").select("row.*")
+
+
+def judge(documents: DataFrame, *carried: str) -> DataFrame:
     """Every row of ``documents`` (doc_id, text, lang, source) with its counts, base_failed, distance and kept.
 
     ``distance`` is the squared distance from the row's group, or from a wider one if fewer than MIN_GROUP rows
     of the group pass the fixed rules; it is null for rows that fail them. Rows with a null language or source
-    form groups of their own. Repeated rows are judged alike; no rows give no rows.
+    form groups of their own. Repeated rows are judged alike; no rows give no rows. Columns named in ``carried``
+    come first.
     """
-    counts = stage(_features(text_statistics(documents)), "text-statistics").withColumn(
+    counts = stage(_features(text_statistics(documents, *carried)), "text-statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (F.lit(100) * F.col("n_repeat_words") > F.lit(MAX_REPEATED_PERCENT) * F.col("n_words")))
     points = counts.filter("NOT base_failed")
@@ -184,6 +192,6 @@ def judge(documents: DataFrame) -> DataFrame:
     judged = counts.join(found, ~F.col("base_failed") & counts.lang.eqNullSafe(found.group_lang)
                          & counts.source.eqNullSafe(found.group_source), "left")
     distance = _squared_distance()
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged.select(*carried, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", distance.alias("distance"),
                          (~F.col("base_failed") & (distance <= MAX_SQUARED_DISTANCE)).alias("kept"))

@@ -2,6 +2,7 @@ import collections
 import random
 import re
 
+import corpus_pipeline
 from tagloom.llm import quality
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -46,3 +47,12 @@ def test_outliers_are_rejected_although_a_fifth_of_the_group_is_junk(spark):
     judged = found.collect()
     assert [r.doc_id for r in judged if r.kept == (r.doc_id % 5 == 0)] == []
     assert [r.doc_id for r in judged if r.distance is None] == []
+
+
+def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, "short", "en", "s", 1), (None, good, "en", "s", 2), (7, "short", "en", "s", 3), (7, good, "en", "s", 4)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int")
+    kept = corpus_pipeline.quality_rules(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r.n_words for r in kept.collect()) == [2, 4]
