@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, language_model, packing, pseudonyms, quality, repeats, simhash, token_files, urls, vector_search
+from . import (byte_bpe, hard_negatives, language_model, packing, pseudonyms, quality, quality_classifier, repeats,
+               resampling, simhash, token_files, urls, vector_search)
 from .staging import fresh_folder
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
@@ -98,3 +99,27 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     decoded = byte_bpe.decode(byte_bpe.encode(table(spark, source_dir, "documents"), ranks), ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for quality with a classifier learned from four fifths of the labelled ones."""
+    labels = table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return quality_classifier.score(table(spark, source_dir, "documents"), labels, held_out)
+
+
+def benchmark_like_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw the twentieth of all documents that resembles the benchmark texts most, and rank it."""
+    return resampling.importance_sample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, scored in whole 256ths.
+
+    Every seventh vector counts under the next label, so that labels and directions differ in places.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")),
+                                                      F.floor(x.cast("double") * 256)))
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

@@ -125,10 +125,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``documents`` without near duplicates: of each component the one with the least doc_id.
+    """One row of each component of ``documents``: the one with the least doc_id, rows without an id last.
 
-    Rows that repeat a kept doc_id stay with it, and so do rows without a doc_id.
+    Rows are told apart by themselves, not by doc_id: different texts that share an id both stay, and of
+    repeated rows one does. Null and empty texts are near duplicates of each other; no rows give no rows.
     """
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    rows = stage(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                 "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_distance)
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("document.*")

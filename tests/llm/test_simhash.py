@@ -54,10 +54,18 @@ def test_groups_of_odd_documents(spark):
         (0, 6), (2, 2), (3, 3), (5, 3), (6, 6), (6, 6), (7, 7), (8, 7), (9, 7)]
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 6, 6, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [2, 3, 6, 7]
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_unrelated_texts_that_share_an_id_both_stay(spark):
+    first, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    documents = spark.createDataFrame([(3, first), (5, first), (5, other), (None, first), (None, "alone here")],
+                                      "doc_id long, text string")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(documents).collect()) == sorted(
+        [first, other, "alone here"])
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     import xxhash
     text = "a B c a b C a b c"
