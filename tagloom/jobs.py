@@ -4,7 +4,7 @@ Every job reads the raw parquet tables of ``source_dir`` (``shop_users``,
 ``listing_pages``, ``action_log``, ``stop_words``, ``seg_dict``,
 ``category_personas``, ``console_accounts``), shares base tables through the
 session's workspace, and returns a DataFrame. Jobs that publish a table write it
-under the session's output folder (see ``tagloom.session.output_root``),
+under the session's output folder (see ``tagloom.plans.base.output_folder``),
 replacing any earlier one, and return what was written.
 """
 
@@ -21,8 +21,7 @@ from .functions import text as text_fn
 from .functions import users as user_fn
 from .operators.ranking import first_per_group
 from .plans import actions, approx, catalog, models, publish, reports, tags, users, words
-from .plans.base import workspace, write_table
-from .session import output_root
+from .plans.base import output_folder, workspace, write_table
 from .sources.csv import read_csv_inferred, read_csv_typed, read_lines, write_csv
 from .sources.listing import listing_cards
 
@@ -31,45 +30,45 @@ from .sources.listing import listing_cards
 
 def user_info_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, enriched users with a sampled interest list; written as ``user_info``."""
-    return write_table(workspace(spark, source_dir).users(), "user_info")
+    return write_table(workspace(spark, source_dir).users(), "user_info", source_dir)
 
 
 def product_catalog_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean catalogue extracted from listing pages; written as ``product_info``."""
-    return write_table(workspace(spark, source_dir).catalog(stage=False), "product_info")
+    return write_table(workspace(spark, source_dir).catalog(stage=False), "product_info", source_dir)
 
 
 def product_word_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per title word occurrence of the catalogue; written as ``product_word_info``."""
-    return write_table(workspace(spark, source_dir).product_words(stage=False), "product_word_info")
+    return write_table(workspace(spark, source_dir).product_words(stage=False), "product_word_info", source_dir)
 
 
 def action_fact_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched, deduplicated action fact; written as ``action_info``."""
-    return write_table(workspace(spark, source_dir).action_fact(stage=False), "action_info")
+    return write_table(workspace(spark, source_dir).action_fact(stage=False), "action_info", source_dir)
 
 
 def action_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The action log with redelivered copies removed; written as ``action_log_dedup``."""
-    return write_table(workspace(spark, source_dir).log_dedup(), "action_log_dedup")
+    return write_table(workspace(spark, source_dir).log_dedup(), "action_log_dedup", source_dir)
 
 
 # Tags ----------------------------------------------------------------------
 
 def tag_user_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's three personas of highest summed action score; written as ``tag_user_type``."""
-    return write_table(tags.tag_user_type(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_type")
+    return write_table(tags.tag_user_type(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_type", source_dir)
 
 
 def tag_user_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchaser's consumption tier; written as ``tag_user_consumption``."""
     return write_table(tags.tag_user_consumption(workspace(spark, source_dir).action_fact(stage=False)),
-                       "tag_user_consumption")
+                       "tag_user_consumption", source_dir)
 
 
 def tag_user_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's preferred visiting time; written as ``tag_user_time``."""
-    return write_table(tags.tag_user_time(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_time")
+    return write_table(tags.tag_user_time(workspace(spark, source_dir).action_fact(stage=False)), "tag_user_time", source_dir)
 
 
 def persona_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,20 +86,20 @@ def purchaser_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw user records that fail validation, with the first reason; written as ``user_quarantine``."""
     return write_table(users.user_quarantine(workspace(spark, source_dir).raw.shop_users),
-                       "user_quarantine")
+                       "user_quarantine", source_dir)
 
 
 def card_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product cards the catalogue drops, with the first reason; written as ``card_quarantine``."""
     return write_table(catalog.card_quarantine(workspace(spark, source_dir).judged_cards(stage=False)),
-                       "card_quarantine")
+                       "card_quarantine", source_dir)
 
 
 def action_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log rows that cannot be enriched or scored, with the first reason; written as ``action_quarantine``."""
     ws = workspace(spark, source_dir)
     return write_table(actions.action_quarantine(ws.log_dedup(), ws.users(), ws.product_lookup(), ws.rules),
-                       "action_quarantine")
+                       "action_quarantine", source_dir)
 
 
 # Catalogue and words -----------------------------------------------------------
@@ -172,17 +171,17 @@ def candidate_sample(spark: SparkSession, source_dir: str, seed: int = R.DEFAULT
 def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per user: demographic bands with the three computed tags."""
     ws = workspace(spark, source_dir)
-    fact = ws.action_fact()
-    return reports.user_profile_wide(ws.canonical_users(), tags.ranked_personas(fact),
-                                     tags.tag_user_consumption(fact, ws.rules), tags.tag_user_time(fact, ws.rules))
+    activity = ws.activity()
+    return reports.user_profile_wide(ws.canonical_users(), tags.personas_of(activity),
+                                     tags.tiers_of(activity, ws.rules), tags.times_of(activity, ws.rules))
 
 
 def tag_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many valid users carry each kind of tag."""
     ws = workspace(spark, source_dir)
-    fact = ws.action_fact()
-    return reports.tag_coverage_report(ws.users(), tags.ranked_personas(fact),
-                                       tags.tag_user_consumption(fact, ws.rules), tags.tag_user_time(fact, ws.rules))
+    activity = ws.activity()
+    return reports.tag_coverage_report(ws.users(), tags.personas_of(activity), tags.tiers_of(activity, ws.rules),
+                                       tags.times_of(activity, ws.rules))
 
 
 # Log reports -------------------------------------------------------------------
@@ -320,7 +319,7 @@ def tag_change_report(spark: SparkSession, source_dir: str, cutoff: str = "2024-
     ws = workspace(spark, source_dir)
     early = ws.raw.action_log.filter(F.col("recv_ts") < F.lit(cutoff).cast("timestamp_ntz"))
     before = tags.all_tags(ws.action_fact_of(early), ws.rules)
-    after = tags.all_tags(ws.action_fact(), ws.rules)
+    after = tags.all_tags(ws.action_fact(stage=False), ws.rules)
     return reports.tag_change_report(before, after)
 
 
@@ -355,14 +354,14 @@ def approx_top_products(spark: SparkSession, source_dir: str, support: float = 0
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw users written as headed quoted CSV and read back with the declared schema."""
-    path = f"{output_root(spark)}/csv/shop_users"
+    path = f"{output_folder(spark, source_dir)}/csv/shop_users"
     write_csv(workspace(spark, source_dir).raw.shop_users.select(*schemas.SHOP_USERS.fieldNames()), path)
     return read_csv_typed(spark, path, schemas.SHOP_USERS)
 
 
 def csv_scan_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue exported as CSV and read back with inferred types."""
-    path = f"{output_root(spark)}/csv/product_info_export"
+    path = f"{output_folder(spark, source_dir)}/csv/product_info_export"
     write_csv(workspace(spark, source_dir).catalog(), path)
     return read_csv_inferred(spark, path)
 
@@ -374,11 +373,18 @@ def profile_publish(spark: SparkSession, source_dir: str, database: publish.Data
     Without arguments the database is a folder of parquet tables and the CSV
     folders sit under the session's output folder.
     """
-    root = output_root(spark)
+    root = output_folder(spark, source_dir)
     database = database or publish.DatabaseTarget(folder=f"{root}/database")
     return publish.profile_publish(workspace(spark, source_dir), database, files_root or f"{root}/files")
 
 
+def profile_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the input tables as headed CSV files and run the whole profiling job on these files alone."""
+    exported = f"{output_folder(spark, source_dir)}/csv_inputs"
+    workspace(spark, source_dir).raw.export_csv(exported)
+    return profile_publish(spark, exported)
+
+
 # Single operators over the whole tables ------------------------------------------
 # Each shows one step of the pipelines above on its own, for inspection and tests.
 
@@ -391,7 +397,7 @@ def stopword_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop words read from a UTF-8 text file, one stripped entry per line, with how many title
     word occurrences of the catalogue each one removes."""
     ws = workspace(spark, source_dir)
-    path = f"{output_root(spark)}/text/stop_words"
+    path = f"{output_folder(spark, source_dir)}/text/stop_words"
     ws.raw.stop_words.select("word").write.mode("overwrite").text(path)
     scanned = (read_lines(spark, path).select(text_fn.stopword_clean(F.col("word")).alias("word"))
                .filter(F.length("word") > 0).distinct())
@@ -403,14 +409,14 @@ def stopword_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue written as CSV and read back with its declared schema."""
-    path = f"{output_root(spark)}/csv/product_info"
+    path = f"{output_folder(spark, source_dir)}/csv/product_info"
     write_csv(workspace(spark, source_dir).catalog(), path)
     return read_csv_typed(spark, path, schemas.PRODUCT_INFO)
 
 
 def csv_sink_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
     """The user table written as quoted CSV, its category list printed, and read back."""
-    path = f"{output_root(spark)}/csv/user_info"
+    path = f"{output_folder(spark, source_dir)}/csv/user_info"
     write_csv(workspace(spark, source_dir).users(), path)
     return read_csv_typed(spark, path, schemas.USER_INFO_FLAT)
 
@@ -418,7 +424,7 @@ def csv_sink_quoted(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_sink_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product table, then the action table, written to one folder; only the second remains."""
     ws = workspace(spark, source_dir)
-    path = f"{output_root(spark)}/csv/overwrite_target"
+    path = f"{output_folder(spark, source_dir)}/csv/overwrite_target"
     write_csv(ws.catalog(), path)
     write_csv(ws.action_fact(stage=False), path)
     return read_csv_typed(spark, path, schemas.ACTION_INFO)
@@ -429,7 +435,7 @@ def jdbc_sink_overwrite(spark: SparkSession, source_dir: str,
     """The raw users, then the enriched user table, published to one database table; only the
     second write remains."""
     ws = workspace(spark, source_dir)
-    database = database or publish.DatabaseTarget(folder=f"{output_root(spark)}/database_overwrite")
+    database = database or publish.DatabaseTarget(folder=f"{output_folder(spark, source_dir)}/database_overwrite")
     database.write(ws.raw.shop_users, "user_info")
     database.write(ws.users(), "user_info")
     return database.read(spark, "user_info")
@@ -437,7 +443,7 @@ def jdbc_sink_overwrite(spark: SparkSession, source_dir: str,
 
 def view_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published CSV folders read back as views, then summed persona scores in SQL."""
-    root = f"{output_root(spark)}/files_view"
+    root = f"{output_folder(spark, source_dir)}/files_view"
     ws = workspace(spark, source_dir)
     write_csv(ws.action_fact(), f"{root}/action_info")
     write_csv(ws.catalog(), f"{root}/product_info")
@@ -593,8 +599,8 @@ def time_bucket_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchaser_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: the number of purchasers, null when there are none."""
-    ranked = tags.purchaser_rank(_fact(spark, source_dir))
-    return ranked.agg(F.max("purchase_rank").cast("long").alias("purchasers"))
+    purchasers = tags.purchase_counts(_fact(spark, source_dir)).agg(F.count(F.lit(1)).alias("n"))
+    return purchasers.select(F.nullif("n", F.lit(0)).alias("purchasers"))
 
 
 def rank_total_cross_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -635,7 +641,7 @@ def title_category_classifier(spark: SparkSession, source_dir: str) -> DataFrame
     """
     product_words = workspace(spark, source_dir).product_words()
     model = models.fit_title_classifier(models.product_word_bags(product_words))
-    model.write().overwrite().save(f"{output_root(spark)}/models/title_classifier")
+    model.write().overwrite().save(f"{output_folder(spark, source_dir)}/models/title_classifier")
     return models.predict_categories(model, product_words)
 
 
@@ -648,7 +654,7 @@ def cold_start_persona_model(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir)
     fact = ws.action_fact()
     model = models.fit_cold_start(ws.canonical_users(), models.first_personas(fact), ws.rules.seed)
-    model.write().overwrite().save(f"{output_root(spark)}/models/cold_start_persona")
+    model.write().overwrite().save(f"{output_folder(spark, source_dir)}/models/cold_start_persona")
     return models.predict_cold_start(model, ws.canonical_users(), fact)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stage
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "position") -> DataFrame:
@@ -24,30 +26,27 @@ def first_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     return top_k_per_group(df, group_cols, order, 1, "__pos").drop("__pos")
 
 
-def global_rank(df: DataFrame, value_col: str, id_col: str, rank_col: str = "rank",
-                total_col: str | None = None, block_bits: int = 16) -> DataFrame:
-    """Number all rows 1..N by ``value_col`` descending, then ``id_col`` ascending.
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                total_col: str | None = None) -> DataFrame:
+    """Number all rows 1..N by ``order``, which must break all ties.
 
-    A plain ``row_number()`` over an unpartitioned window sends every row to one
-    task. Instead rows are cut into blocks of ``(value, id >> block_bits)``, which
-    keep the order: blocks are counted, a running total over the small block
-    table gives each block its offset, and rows are numbered inside their block.
-    No block holds more than 2**block_bits rows. ``id_col`` must be a unique
-    integer. With ``total_col`` the number of rows N is attached to every row.
+    A plain ``row_number()`` over an unpartitioned window sends every row to one task. Instead rows are
+    range-partitioned and sorted, so a row's number is its place in its partition plus the rows of all
+    earlier partitions. Only one row per partition is summed up in one task, whatever the keys look
+    like. With ``total_col`` the number of rows N is attached to every row.
     """
-    blocked = df.withColumn("__blk", F.shiftright(F.col(id_col), block_bits))
-    sizes = blocked.groupBy(value_col, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    order = Window.orderBy(F.col(value_col).desc(), F.col("__blk").asc())
-    offsets = sizes.withColumn(
-        "__offset", F.coalesce(F.sum("__n").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                               F.lit(0)))
-    if total_col:
-        offsets = offsets.withColumn(total_col, F.sum("__n").over(Window.partitionBy()))
-    offsets = offsets.drop("__n")
-    inner = Window.partitionBy(value_col, "__blk").orderBy(F.col(id_col).asc())
-    ranked = (blocked.join(offsets, [value_col, "__blk"])
-              .withColumn(rank_col, (F.col("__offset") + F.row_number().over(inner)).cast("int")))
-    return ranked.drop("__blk", "__offset")
+    # Written once: the places hold only for one and the same dealing of rows to partitions.
+    placed = stage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("__place", F.monotonically_increasing_id()), "ranked")
+    placed = (placed.withColumn("__part", F.shiftright("__place", 33))
+              .withColumn("__place", F.col("__place").bitwiseAND((1 << 33) - 1)))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+        *([F.sum("__n").over(Window.partitionBy()).alias(total_col)] if total_col else []))
+    # One row per partition, so small enough to broadcast at any size.
+    return (placed.join(F.broadcast(offsets), "__part")
+            .withColumn(rank_col, F.col("__before") + F.col("__place") + 1).drop("__part", "__place", "__before"))
 
 
 def dense_index(df: DataFrame, key_col: str, index_col: str = "idx", blocks: int = 4096) -> DataFrame:

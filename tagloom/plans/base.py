@@ -9,6 +9,7 @@ executor never forces a rebuild from the raw inputs.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from .. import rules as R
 from ..session import ensure_checkpoint_dir, output_root, splits_skewed_joins
 from ..sources.tables import RawTables
-from . import actions, catalog, users, words
+from . import actions, catalog, tags, users, words
 
 
 class Workspace:
@@ -74,12 +75,9 @@ class Workspace:
         return self._lazy("product_lookup", lambda: catalog.product_lookup(self.catalog()))
 
     def product_words(self, stage: bool = True) -> DataFrame:
-        """The product-word table; ``stage=False`` for a single reader skips writing it.
-
-        Segmentation reads the catalogue twice, so the cards are staged either way.
-        """
+        """The product-word table; ``stage=False`` for a single reader skips writing it."""
         return self._staged("product_word_info", lambda: words.product_words(
-            self.catalog(), self.raw.seg_dict, self.raw.stop_words), stage)
+            self.catalog(stage), self.raw.seg_dict, self.raw.stop_words), stage)
 
     # actions
     def log_dedup(self) -> DataFrame:
@@ -100,6 +98,10 @@ class Workspace:
             self.log_dedup(), *self._dimensions(), self.rules,
             hot_source=self._hot_source(self.raw.action_log)), stage)
 
+    def activity(self) -> DataFrame:
+        """Score, actions and purchases per user, persona and hour bucket, for jobs that need several tags."""
+        return self._staged("activity", lambda: tags.activity(self.action_fact(stage=False)))
+
     def _dimensions(self) -> tuple[DataFrame, DataFrame]:
         """Users and products by key, as written tables.
 
@@ -139,9 +141,18 @@ def clear_workspaces() -> None:
     _WORKSPACES.clear()
 
 
-def write_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as the parquet table ``name``, replacing any earlier one, and read it back."""
+def output_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the tables built from one input folder are published.
+
+    Every input folder has its own, so the results of two folders can be read side by side.
+    """
+    source = source_dir.rstrip("/")
+    return f"{output_root(spark)}/{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+
+
+def write_table(df: DataFrame, name: str, source_dir: str) -> DataFrame:
+    """Publish ``df`` as the parquet table ``name``, replacing the one of an earlier run, and read it back."""
     spark = df.sparkSession
-    path = f"{(root or output_root(spark)).rstrip('/')}/{name}"
+    path = f"{output_folder(spark, source_dir)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import rules as R
 from ..functions import actions as A
 from ..operators.ranking import first_per_group, global_rank, top_k_per_group
+from ..session import stage
 
 TAG_KINDS = ("user_type", "user_sale_type", "user_time_type")
 
@@ -40,10 +41,15 @@ def purchase_counts(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) ->
 
 def purchaser_rank(fact: DataFrame, with_total: bool = False) -> DataFrame:
     """All purchasers numbered 1..N by purchase count desc, then user_id asc."""
-    ranked = global_rank(purchase_counts(fact), "counts", "user_id", "purchase_rank",
+    return rank_counts(purchase_counts(fact), with_total)
+
+
+def rank_counts(counts: DataFrame, with_total: bool = False) -> DataFrame:
+    """A (user_id, counts) table numbered by counts desc, then user_id asc."""
+    ranked = global_rank(counts, [F.col("counts").desc(), F.col("user_id").asc()], "purchase_rank",
                          total_col="purchasers" if with_total else None)
     cols = ["user_id", "counts", "purchase_rank"] + (["purchasers"] if with_total else [])
-    return ranked.select(*cols)
+    return ranked.withColumn("purchase_rank", F.col("purchase_rank").cast("int")).select(*cols)
 
 
 def tag_user_consumption(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
@@ -52,7 +58,7 @@ def tag_user_consumption(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULE
 
 def tiers_from_counts(counts: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
     """Consumption tiers from a (user_id, counts) table of purchasers."""
-    ranked = global_rank(counts, "counts", "user_id", "purchase_rank", total_col="purchasers")
+    ranked = rank_counts(counts, with_total=True)
     return ranked.select("user_id", A.tier_label(F.col("purchase_rank"), F.col("purchasers"), rules)
                          .alias("user_sale_type"))
 
@@ -73,6 +79,37 @@ def time_tags_from_counts(bucket_counts: DataFrame, rules: R.ProfileRules = R.DE
     return modal.select("user_id", A.visitor_label(F.col("action_range"), rules).alias("user_time_type"))
 
 
+# All three tags at once -------------------------------------------------------
+
+def activity(fact: DataFrame) -> DataFrame:
+    """Score, actions and purchases per user, persona and hour bucket: all that the three tags need.
+
+    At most a few dozen rows per user, so jobs that need several tags read the fact once for this table.
+    """
+    return fact.groupBy("user_id", "user_type", "action_range").agg(
+        F.sum("action_score").cast("long").alias("score"), F.count(F.lit(1)).alias("actions"),
+        F.count(F.when(F.col("action") == R.PURCHASE, 1)).alias("purchases"))
+
+
+def personas_of(activity: DataFrame, k: int = 3) -> DataFrame:
+    """The top ``k`` personas per user with their position."""
+    return rank_scores(activity.groupBy("user_id", "user_type").agg(F.sum("score").alias("score")), k)
+
+
+def purchases_of(activity: DataFrame) -> DataFrame:
+    """Purchases per purchaser."""
+    return (activity.groupBy("user_id").agg(F.sum("purchases").alias("counts")).filter(F.col("counts") > 0))
+
+
+def tiers_of(activity: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
+    return tiers_from_counts(purchases_of(activity), rules)
+
+
+def times_of(activity: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
+    return time_tags_from_counts(
+        activity.groupBy("user_id", "action_range").agg(F.sum("actions").alias("counts")), rules)
+
+
 def stack_tags(user_type: DataFrame, consumption: DataFrame, time: DataFrame) -> DataFrame:
     """The three tag tables as (user_id, tag_kind, tag) rows."""
     return (user_type.select("user_id", F.lit("user_type").alias("tag_kind"), F.col("user_type").alias("tag"))
@@ -83,7 +120,9 @@ def stack_tags(user_type: DataFrame, consumption: DataFrame, time: DataFrame) ->
 
 
 def all_tags(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
-    return stack_tags(tag_user_type(fact), tag_user_consumption(fact, rules), tag_user_time(fact, rules))
+    """The three tags of every user, from one pass over the fact."""
+    table = stage(activity(fact), "activity")
+    return stack_tags(personas_of(table), tiers_of(table, rules), times_of(table, rules))
 
 
 # Reference SQL (DuckDB), each over the action fact built by ``actions.fact_sql``.

@@ -48,6 +48,12 @@ ACTION_INFO = _s(("user_id", LongType()), ("user_name", StringType()), ("user_ag
 CONSOLE_ACCOUNTS = _s(("userid", LongType()), ("username", StringType()),
                       ("password", StringType()), ("realname", StringType()))
 
+STOP_WORDS = _s(("word", StringType()))
+
+SEG_DICT = _s(("word", StringType()), ("freq", LongType()), ("tag", StringType()))
+
+CATEGORY_PERSONAS = _s(("type_order", IntegerType()), ("product_type", StringType()), ("user_type", StringType()))
+
 CARDS = _s(("fetch_id", LongType()), ("card_no", IntegerType()), ("title", StringType()),
            ("link", StringType()), ("price_text", StringType()))
 

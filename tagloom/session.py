@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster sets its own sizes on top.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -69,6 +70,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own under the checkpoint folder and read it back.
+
+    Later readers and lost executors then start from the written table, and values that depend on
+    how rows were partitioned stay as they are.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs publish their tables when the caller names no target.
 

@@ -1,24 +1,44 @@
-"""Access to the raw input tables stored as parquet under one folder."""
+"""Access to the raw input tables of one folder, stored as parquet or as headed CSV."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("shop_users", "listing_pages", "action_log", "stop_words", "seg_dict",
-              "category_personas", "console_accounts")
+from .. import schemas as S
+from .csv import read_csv_typed, write_csv
+
+RAW_SCHEMAS = {"shop_users": S.SHOP_USERS, "listing_pages": S.LISTING_PAGES, "action_log": S.ACTION_LOG,
+               "stop_words": S.STOP_WORDS, "seg_dict": S.SEG_DICT, "category_personas": S.CATEGORY_PERSONAS,
+               "console_accounts": S.CONSOLE_ACCOUNTS}
+RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
 @dataclass
 class RawTables:
-    """Lazily opened raw tables of one input folder (``<folder>/<name>.parquet``)."""
+    """Lazily opened raw tables of one input folder: ``<folder>/<name>.parquet``, or else ``<name>.csv``.
+
+    CSV tables are read with declared column types; their header must name the columns in this order.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        path = f"{self.folder.rstrip('/')}/{name}"
+        try:
+            return self.spark.read.parquet(f"{path}.parquet")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return read_csv_typed(self.spark, f"{path}.csv", RAW_SCHEMAS[name])
+
+    def export_csv(self, folder: str) -> None:
+        """Write every table as headed CSV, so that ``RawTables`` of ``folder`` gives the same rows."""
+        for name, schema in RAW_SCHEMAS.items():
+            write_csv(self.table(name).select(*schema.fieldNames()), f"{folder.rstrip('/')}/{name}.csv")
 
     @property
     def shop_users(self) -> DataFrame:
