@@ -59,22 +59,20 @@ def wage_band(wage: Column, rules: R.ProfileRules = R.DEFAULT_RULES) -> Column:
     return expr.when(wage.isNotNull(), rules.high_wage_band)
 
 
-def category_eligible(product_type: str, age: Column, gender: Column, wage: Column) -> Column:
-    """Whether a user qualifies for one category; null inputs give false."""
-    young = age < 50
-    not_male = ~gender.eqNullSafe(R.MALE)
-    not_female = ~gender.eqNullSafe(R.FEMALE)
-    conditions = {
-        "时尚服装": young,
-        "美食": F.lit(True),
-        "娱乐": young,
-        "宝妈": young & not_male & ((age <= 35) | not_female),
-        "程序": young & (wage >= 6000),
-        "退休礼物": age >= 50,
-        "影视": F.lit(True),
-        "健身": young,
-    }
-    return F.coalesce(conditions.get(product_type, F.lit(False)), F.lit(False))
+def category_eligible(product_type: str, age: Column, gender: Column, wage: Column,
+                      rules: R.ProfileRules = R.DEFAULT_RULES) -> Column:
+    """Whether a user qualifies for one category; a null age or wage meets no limit."""
+    limits = dict(rules.eligibility).get(product_type)
+    if limits is None:
+        return F.lit(False)
+    fits = F.lit(True) if limits.oldest is None else age <= limits.oldest
+    for name, oldest in limits.oldest_by_gender:
+        fits = F.when(gender.eqNullSafe(name), F.lit(False) if oldest is None else age <= oldest).otherwise(fits)
+    if limits.youngest is not None:
+        fits &= age >= limits.youngest
+    if limits.least_wage is not None:
+        fits &= wage >= limits.least_wage
+    return F.coalesce(fits, F.lit(False))
 
 
 def eligible_categories(age: Column, gender: Column, wage: Column,
@@ -82,7 +80,7 @@ def eligible_categories(age: Column, gender: Column, wage: Column,
     """Array of the categories a user qualifies for, in category order."""
     ordered = sorted(rules.categories)
     return F.array_compact(F.array(*[
-        F.when(category_eligible(name, age, gender, wage), F.lit(name))
+        F.when(category_eligible(name, age, gender, wage, rules), F.lit(name))
         for _, name, _ in ordered]))
 
 
@@ -92,6 +90,6 @@ def eligible_for(product_type: Column, age: Column, gender: Column, wage: Column
     expr = None
     for _, name, _ in rules.categories:
         cond = product_type == name
-        value = category_eligible(name, age, gender, wage)
+        value = category_eligible(name, age, gender, wage, rules)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return F.coalesce(expr, F.lit(False))

@@ -20,8 +20,10 @@ from .functions import codec
 from .functions import text as text_fn
 from .functions import users as user_fn
 from .operators.ranking import first_per_group
-from .plans import actions, approx, catalog, models, publish, reports, tags, users, words
+from .plans import (actions, approx, attribution, audiences, audit, baskets, catalog, history, interests, models,
+                    propensity, publish, reports, retention, sales, tags, users, words)
 from .plans.base import output_folder, workspace, write_table
+from .session import stage
 from .sources.csv import read_csv_inferred, read_csv_typed, read_lines, write_csv
 from .sources.listing import listing_cards
 
@@ -98,7 +100,7 @@ def card_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def action_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log rows that cannot be enriched or scored, with the first reason; written as ``action_quarantine``."""
     ws = workspace(spark, source_dir)
-    return write_table(actions.action_quarantine(ws.log_dedup(), ws.users(), ws.product_lookup(), ws.rules),
+    return write_table(actions.action_quarantine(ws.log_dedup(), *ws.dimensions(), ws.rules),
                        "action_quarantine", source_dir)
 
 
@@ -274,7 +276,7 @@ def tier_spend_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchaser's spend from catalogue prices beside their tier."""
     ws = workspace(spark, source_dir)
     fact = ws.action_fact()
-    return reports.tier_spend_estimate(fact, ws.catalog(), tags.tag_user_consumption(fact, ws.rules))
+    return reports.tier_spend_estimate(fact, ws.product_prices(), tags.tag_user_consumption(fact, ws.rules))
 
 
 def tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +325,81 @@ def tag_change_report(spark: SparkSession, source_dir: str, cutoff: str = "2024-
     return reports.tag_change_report(before, after)
 
 
+def profile_tag_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's tags on the first of each month, as stretches of time; written as ``profile_tag_history``."""
+    ws = workspace(spark, source_dir)
+    return history.monthly_tag_history(ws.timed_fact(), f"{output_folder(spark, source_dir)}/profile_tag_history", ws.rules)
+
+
+def persona_transition_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How users' first persona moves from each month to the next."""
+    return reports.persona_transition_report(reports.monthly_persona_trend(_fact(spark, source_dir)))
+
+
+def rule_change_report(spark: SparkSession, source_dir: str, rules: R.ProfileRules = R.GAP_FREE_RULES) -> DataFrame:
+    """Users whose age band or active hours change under ``rules``, and how many of their actions fit before and after."""
+    ws = workspace(spark, source_dir)
+    return reports.rule_change_report(ws.action_fact(stage=False), ws.canonical_users(), ws.rules, rules)
+
+
+# Audiences and sales -----------------------------------------------------------
+
+def audience_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users in every audience that persona, consumption tier and visiting time can select."""
+    ws = workspace(spark, source_dir)
+    activity = ws.activity()
+    return audiences.audience_sizes(ws.users(), tags.personas_of(activity), tags.tiers_of(activity, ws.rules),
+                                    tags.times_of(activity, ws.rules))
+
+
+def campaign_groups(spark: SparkSession, source_dir: str, control_percent: int = 10, seed: int = R.DEFAULT_SEED) -> DataFrame:
+    """All users split into a campaign and a control group with alike tags."""
+    ws = workspace(spark, source_dir)
+    activity = ws.activity()
+    return audiences.campaign_groups(ws.users(), tags.personas_of(activity), tags.tiers_of(activity, ws.rules),
+                                     tags.times_of(activity, ws.rules), control_percent, seed)
+
+
+def purchase_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each purchase with the user's last earlier view, favourite, share or recommendation of the product."""
+    ws = workspace(spark, source_dir)
+    return attribution.purchase_last_touch(ws.raw.action_log, ws.rules)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_support: float = 0.001) -> DataFrame:
+    """Pairs of products that at least ``min_support`` of all purchasers bought both, with the strength of each link."""
+    return baskets.products_bought_together(_fact(spark, source_dir), min_support)
+
+
+def user_keyword_interests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's ten title words of highest score."""
+    ws = workspace(spark, source_dir)
+    return interests.user_keyword_interests(ws.action_fact(stage=False), ws.product_words(stage=False))
+
+
+def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users who first acted in each month, how many are active in every later month."""
+    return retention.user_retention_cohorts(workspace(spark, source_dir).raw.action_log)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchaser scored by how recently, how often and for how much they bought."""
+    ws = workspace(spark, source_dir)
+    return sales.rfm_scores(ws.action_fact(stage=False), ws.product_prices())
+
+
+def monthly_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per month and category, with totals."""
+    ws = workspace(spark, source_dir)
+    return sales.monthly_sales_report(ws.timed_fact(), catalog.catalog_with_fetch(ws.judged_cards()))
+
+
+def price_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose favourited and not yet bought products are listed cheaper now."""
+    ws = workspace(spark, source_dir)
+    return sales.price_drop_alerts(ws.timed_fact(), catalog.catalog_with_fetch(ws.judged_cards()))
+
+
 # Approximate -------------------------------------------------------------------
 
 def approx_distinct_users_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,6 +462,23 @@ def profile_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_publish(spark, exported)
 
 
+def publish_audit(spark: SparkSession, source_dir: str, database: publish.DatabaseTarget | None = None,
+                  files_root: str | None = None) -> DataFrame:
+    """Missing and stale rows of every table that ``profile_publish`` published, against what it would publish now."""
+    root = output_folder(spark, source_dir)
+    return audit.audit(workspace(spark, source_dir), database or publish.DatabaseTarget(folder=f"{root}/database"),
+                       files_root or f"{root}/files")
+
+
+def profile_erase_users(spark: SparkSession, source_dir: str, user_ids: DataFrame | None = None,
+                        database: publish.DatabaseTarget | None = None, files_root: str | None = None) -> DataFrame:
+    """Remove users from every published table; by default the accounts that ``heavy_user_detection`` finds."""
+    ws, root = workspace(spark, source_dir), output_folder(spark, source_dir)
+    return audit.erase_users(spark, user_ids or heavy_user_detection(spark, source_dir),
+                             database or publish.DatabaseTarget(folder=f"{root}/database"),
+                             files_root or f"{root}/files", ws.rules)
+
+
 # Single operators over the whole tables ------------------------------------------
 # Each shows one step of the pipelines above on its own, for inspection and tests.
 
@@ -658,6 +752,19 @@ def cold_start_persona_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.predict_cold_start(model, ws.canonical_users(), fact)
 
 
+def purchase_propensity_model(spark: SparkSession, source_dir: str, month: str = "2024-08") -> DataFrame:
+    """How likely each earlier user is to purchase in ``month``, learned from the months before it.
+
+    The fitted pipeline is saved under the output folder (``models/purchase_propensity``).
+    """
+    monthly = stage(propensity.monthly_behaviour(_fact(spark, source_dir)), "monthly-behaviour")
+    target = int(month[:4]) * 12 + int(month[5:7]) - 1
+    model = propensity.fit(monthly, target)
+    if model:
+        model.write().overwrite().save(f"{output_folder(spark, source_dir)}/models/purchase_propensity")
+    return propensity.predict(model, monthly, target)
+
+
 def action_score_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products per user that they never acted on, from ALS over summed action scores."""
     return models.recommend_unseen(_fact(spark, source_dir))

@@ -13,11 +13,11 @@ def _micros(time: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{time}`)")
 
 
-def latest_before(events: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, tie: str,
-                  bucket_hours: int = 24, prefix: str = "last_") -> DataFrame:
+def latest_before(events: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, tie: str | None = None,
+                  same_time: bool = False, bucket_hours: int = 24, prefix: str = "last_") -> DataFrame:
     """Add to every row of ``events`` the row of ``earlier`` with equal ``keys`` and the latest smaller ``time``.
 
-    Equal times go to the greatest ``tie``. The other columns of ``earlier`` are added under ``prefix``, null where
+    With ``same_time`` an equal time fits too. Among equal times the greatest ``tie`` wins. The other columns of ``earlier`` are added under ``prefix``, null where
     no row fits; ``events`` keeps all its rows. Rows with a null key or time match nothing.
 
     A key's rows don't meet in one task: they are cut into time buckets, each bucket is searched on its
@@ -26,7 +26,8 @@ def latest_before(events: DataFrame, earlier: DataFrame, keys: Sequence[str], ti
     """
     keys = list(keys)
     width = bucket_hours * 3_600_000_000
-    carried = [time, tie, *[c for c in earlier.columns if c not in (*keys, time, tie)]]
+    first = [time, *([tie] if tie else [])]
+    carried = first + [c for c in earlier.columns if c not in (*keys, *first)]
     found = F.struct(*[F.col(c) for c in carried])
     usable = F.col(time).isNotNull()
     for key in keys:
@@ -50,7 +51,7 @@ def latest_before(events: DataFrame, earlier: DataFrame, keys: Sequence[str], ti
             .unionByName(offers.select(*keys, "__bucket", "__at", "__found"), allowMissingColumns=True))
     # A range frame up to one microsecond earlier leaves out rows of the same time.
     inside = (Window.partitionBy(*keys, "__bucket").orderBy("__at")
-              .rangeBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow if same_time else -1))
     searched = (both.withColumn("__inside", F.max("__found").over(inside)).filter(F.col("__event").isNotNull())
                 .join(carry, [*keys, "__bucket"], "left")
                 .select("__event", F.coalesce("__inside", "__carried").alias("__best")))

@@ -58,11 +58,14 @@ def enrich(log: DataFrame, users_dim: DataFrame, products_dim: DataFrame,
         *keep)
 
 
-def action_quarantine(log_dedup: DataFrame, user_ids: DataFrame, product_ids: DataFrame,
+def action_quarantine(log_dedup: DataFrame, users_dim: DataFrame, products_dim: DataFrame,
                       rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
-    """Deduplicated log rows that cannot be enriched or scored, with the first reason."""
-    known_users = user_ids.select("user_id").distinct().withColumn("__ku", F.lit(True))
-    known_products = product_ids.select("product_id").distinct().withColumn("__kp", F.lit(True))
+    """Deduplicated log rows that cannot be enriched or scored, with the first reason.
+
+    Both dimensions have one row per key; as written tables they let adaptive execution split a heavy user.
+    """
+    known_users = users_dim.select("user_id", F.lit(True).alias("__ku"))
+    known_products = products_dim.select("product_id", F.lit(True).alias("__kp"))
     flagged = (log_dedup.join(known_users, "user_id", "left")
                .join(known_products, "product_id", "left"))
     reason = (F.when(F.col("user_id").isNull(), "user_missing")

@@ -1,10 +1,14 @@
-"""Audience sizes: how many users any choice of tags selects."""
+"""Audiences: how many users any choice of tags selects, and which of them to hold back from a campaign."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import rules as R
+from ..operators.ranking import global_rank
+from . import tags as TG
+
 
 def audience_sizes(users: DataFrame, personas: DataFrame, tiers: DataFrame, times: DataFrame) -> DataFrame:
     """Users of every audience that names a persona, a consumption tier and a visiting time, or leaves some open.
@@ -33,13 +37,35 @@ def audience_sizes(users: DataFrame, personas: DataFrame, tiers: DataFrame, time
             .agg(F.sum("n").cast("long").alias("users")))
 
 
-# Reference SQL (DuckDB) over the action fact; {personas}, {tiers} and {times} are the queries of the three tags.
-AUDIENCE_SIZES_BODY = """
+def campaign_groups(users: DataFrame, ranked_personas: DataFrame, tiers: DataFrame, times: DataFrame,
+                    control_percent: int = 10, seed: int = R.DEFAULT_SEED) -> DataFrame:
+    """Every user with their first persona, tier and visiting time, and 'control' or 'campaign'.
+
+    Users are numbered by their tags and, among equal tags, in a random order that depends only on ``seed``.
+    Taking users at even distances along these numbers gives every set of tags its share of the
+    control group, to within one user, and the group as a whole its exact size (halves are rounded up).
+    """
+    first = ranked_personas.filter("position = 1").select("user_id", F.col("user_type").alias("first_persona"))
+    tagged = (users.select("user_id").distinct().join(first, "user_id", "left").join(tiers, "user_id", "left")
+              .join(times, "user_id", "left"))
+    tags = ["first_persona", "user_sale_type", "user_time_type"]
+    drawn = tagged.withColumn("__draw", F.sha2(F.concat_ws("|", F.lit(seed), "user_id"), 256))
+    numbered = global_rank(drawn, [*[F.col(t).asc() for t in tags], F.col("__draw").asc(), F.col("user_id").asc()], "__n")
+
+    def controls(until):
+        return F.floor((until * control_percent + 50) / 100)
+
+    is_control = controls(F.col("__n")) > controls(F.col("__n") - 1)
+    return numbered.select("user_id", *tags, F.when(is_control, "control").otherwise("campaign").alias("campaign_group"))
+
+
+# Reference SQL (DuckDB) over the action fact.
+AUDIENCE_SIZES_BODY = f"""
 , everyone AS (SELECT DISTINCT user_id FROM user_info),
 held AS (
   SELECT u.user_id, p.user_type, s.user_sale_type, t.user_time_type
-  FROM everyone u LEFT JOIN ({personas}) p USING (user_id) LEFT JOIN ({tiers}) s USING (user_id)
-  LEFT JOIN ({times}) t USING (user_id))
+  FROM everyone u LEFT JOIN ({TG.TAG_USER_TYPE_BODY}) p USING (user_id) LEFT JOIN ({TG.TAG_USER_CONSUMPTION_BODY}) s USING (user_id)
+  LEFT JOIN ({TG.TAG_USER_TIME_BODY}) t USING (user_id))
 SELECT CASE WHEN gp = 0 THEN user_type END AS user_type, CASE WHEN gs = 0 THEN user_sale_type END AS user_sale_type,
        CASE WHEN gt = 0 THEN user_time_type END AS user_time_type, users
 FROM (SELECT user_type, user_sale_type, user_time_type, count(DISTINCT user_id) AS users,

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,14 @@ from . import actions, catalog, tags, users, words
 
 
 class Workspace:
+    """``instead`` replaces raw tables by others, by name."""
+
     def __init__(self, spark: SparkSession, source_dir: str, rules: R.ProfileRules = R.DEFAULT_RULES,
-                 stage: bool = True):
+                 stage: bool = True, instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.rules = rules
-        self.raw = RawTables(spark, source_dir)
+        self.raw = RawTables(spark, source_dir, instead or {})
         self.stage = stage
         self._memo: dict[str, DataFrame] = {}
         self._stage_root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tagloom-{uuid.uuid4().hex}"
@@ -95,14 +99,19 @@ class Workspace:
     def action_fact(self, stage: bool = True) -> DataFrame:
         """The action fact; ``stage=False`` for a single reader skips writing it."""
         return self._staged("action_info", lambda: actions.enrich(
-            self.log_dedup(), *self._dimensions(), self.rules,
+            self.log_dedup(), *self.dimensions(), self.rules,
             hot_source=self._hot_source(self.raw.action_log)), stage)
 
+    def timed_fact(self) -> DataFrame:
+        """The action fact with log_id and the exact times of event and arrival (``ts``, ``recv_ts``)."""
+        return actions.enrich(self.log_dedup(), *self.dimensions(), self.rules, keep=("log_id", "ts", "recv_ts"),
+                              hot_source=self._hot_source(self.raw.action_log))
+
     def activity(self) -> DataFrame:
         """Score, actions and purchases per user, persona and hour bucket, for jobs that need several tags."""
         return self._staged("activity", lambda: tags.activity(self.action_fact(stage=False)))
 
-    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """Users and products by key, as written tables.
 
         Adaptive execution splits a hot key only when both sides of a join come straight from a shuffle,
@@ -111,13 +120,29 @@ class Workspace:
         return (self._staged("user_dimension", lambda: actions.users_dimension(self.users())),
                 self._staged("product_dimension", lambda: self.product_lookup(stage=False)))
 
+    def product_prices(self) -> DataFrame:
+        """Each product's least catalogue price, as a written table."""
+        return self._staged("product_prices", lambda: self.catalog().groupBy("product_id").agg(
+            F.min("product_price").alias("price")))
+
     def action_fact_of(self, log: DataFrame) -> DataFrame:
         """The action fact of another log with this workspace's users and products."""
-        return actions.enrich(actions.action_log_dedup(log), *self._dimensions(), self.rules,
+        return actions.enrich(actions.action_log_dedup(log), *self.dimensions(), self.rules,
                               hot_source=self._hot_source(log))
 
 
-_WORKSPACES: dict[tuple[int, str], tuple[object, Workspace]] = {}
+_WORKSPACES: dict[tuple, tuple[object, Workspace]] = {}
+_RULES: ContextVar[R.ProfileRules] = ContextVar("profile_rules", default=R.DEFAULT_RULES)
+
+
+@contextmanager
+def profile_rules(rules: R.ProfileRules) -> Iterator[None]:
+    """Jobs called inside this context build users, actions and tags by ``rules`` instead of the default ones."""
+    token = _RULES.set(rules)
+    try:
+        yield
+    finally:
+        _RULES.reset(token)
 
 
 def _input_state(spark: SparkSession, source_dir: str) -> object:
@@ -128,11 +153,11 @@ def _input_state(spark: SparkSession, source_dir: str) -> object:
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
-    """The session's shared workspace for an input folder; changed input files start a new one."""
-    key = (id(spark), source_dir)
+    """The session's shared workspace for an input folder; changed input files or rules start a new one."""
+    key = (id(spark), source_dir, _RULES.get())
     state = _input_state(spark, source_dir)
     if key not in _WORKSPACES or _WORKSPACES[key][0] != state:
-        _WORKSPACES[key] = (state, Workspace(spark, source_dir))
+        _WORKSPACES[key] = (state, Workspace(spark, source_dir, _RULES.get()))
     return _WORKSPACES[key][1]
 
 
@@ -144,10 +169,11 @@ def clear_workspaces() -> None:
 def output_folder(spark: SparkSession, source_dir: str) -> str:
     """Where the tables built from one input folder are published.
 
-    Every input folder has its own, so the results of two folders can be read side by side.
+    Every input folder and rule set has its own, so the results of several can be read side by side.
     """
     source = source_dir.rstrip("/")
-    return f"{output_root(spark)}/{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+    made_from = source if _RULES.get() == R.DEFAULT_RULES else f"{source} {_RULES.get()}"
+    return f"{output_root(spark)}/{source.rsplit('/', 1)[-1]}-{hashlib.sha256(made_from.encode()).hexdigest()[:8]}"
 
 
 def write_table(df: DataFrame, name: str, source_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from .. import rules as R
 from ..functions import users as U
 from ..operators.calendar import day_range
-from ..operators.ranking import top_k_per_group
+from ..operators.ranking import first_per_group, top_k_per_group
+from .retention import month_name
+
 
 def _count():
     return F.count(F.lit(1))
@@ -135,18 +137,66 @@ def monthly_persona_trend(fact: DataFrame) -> DataFrame:
             .agg(F.sum("action_score").cast("long").alias("score"), _count().alias("actions")))
 
 
+def persona_transition_report(trend: DataFrame) -> DataFrame:
+    """How many users' first persona moves from which to which between one month and the next.
+
+    ``trend`` is the monthly persona trend. A null persona stands for users without actions in that month.
+    """
+    first = first_per_group(trend.filter(F.col("month").isNotNull()), ["user_id", "month"],
+                            [F.col("score").desc_nulls_last(), F.col("user_type").asc()])
+    index = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    first = first.select("user_id", "user_type", index.alias("month"))
+    # A month is the later one of one pair and the earlier one of the next.
+    sides = F.explode(F.array(F.struct(F.col("month").alias("pair"), F.col("user_type").alias("from_type"),
+                                       F.lit(None).cast("string").alias("to_type")),
+                              F.struct((F.col("month") - 1).alias("pair"), F.lit(None).cast("string").alias("from_type"),
+                                       F.col("user_type").alias("to_type"))))
+    moves = (first.select("user_id", sides.alias("s")).groupBy("user_id", "s.pair")
+             .agg(F.max("s.from_type").alias("from_type"), F.max("s.to_type").alias("to_type"))
+             .groupBy("pair", "from_type", "to_type").agg(_count().alias("users")))
+    # The first and the last month have no neighbour on one side. Few rows are left, one for each kind of move.
+    every = Window.partitionBy()
+    inner = (moves.withColumn("__first", F.min("pair").over(every)).withColumn("__last", F.max("pair").over(every))
+             .filter((F.col("pair") > F.col("__first")) & (F.col("pair") < F.col("__last"))))
+    group = Window.partitionBy("pair", "from_type")
+    return inner.select(month_name(F.col("pair")).alias("from_month"), month_name(F.col("pair") + 1).alias("to_month"),
+                        "from_type", "to_type", "users", (F.col("users") / F.sum("users").over(group)).alias("share"))
+
+
+def hourly_actions(fact: DataFrame) -> DataFrame:
+    """Actions per user and hour of day: at most 24 rows a user, so nobody is too heavy to join afterwards."""
+    return (fact.filter(F.col("action_time").isNotNull())
+            .groupBy("user_id", F.substring("action_time", 12, 2).cast("int").alias("hour"))
+            .agg(_count().alias("n")))
+
+
 def active_hours_adherence(fact: DataFrame, canonical: DataFrame) -> DataFrame:
-    hours = canonical.select("user_id", "user_action_start", "user_action_end")
-    h = F.substring("action_time", 12, 2).cast("int")
-    inside = (F.col("user_action_start") <= h) & (h < F.col("user_action_end"))
-    return (fact.filter(F.col("action_time").isNotNull()).select("user_id", "action_time")
-            .join(hours, "user_id")
-            .groupBy("user_id").agg(_count().alias("actions"), F.count(F.when(inside, 1)).alias("inside"))
+    inside = (F.col("user_action_start") <= F.col("hour")) & (F.col("hour") < F.col("user_action_end"))
+    return (hourly_actions(fact).join(canonical.select("user_id", "user_action_start", "user_action_end"), "user_id")
+            .groupBy("user_id").agg(F.sum("n").alias("actions"), F.sum(F.when(inside, F.col("n")).otherwise(0)).alias("inside"))
             .withColumn("share", F.col("inside") / F.col("actions")))
 
 
-def tier_spend_estimate(fact: DataFrame, catalog: DataFrame, consumption: DataFrame) -> DataFrame:
-    prices = catalog.groupBy("product_id").agg(F.min("product_price").alias("price"))
+def rule_change_report(fact: DataFrame, canonical: DataFrame, before: R.ProfileRules, after: R.ProfileRules) -> DataFrame:
+    """Users whose age band or active hours differ between two rule sets, and how many actions fit each."""
+    age = F.col("user_age")
+    judged = canonical.select("user_id", "user_age", *[value.alias(name) for side, rules in (
+        ("before", before), ("after", after)) for name, value in (
+        (f"{side}_flag", U.age_band(age, rules)), (f"{side}_hours", U.active_hours(age, rules)))])
+    changed = judged.filter(~F.col("before_flag").eqNullSafe(F.col("after_flag"))
+                            | ~F.col("before_hours").eqNullSafe(F.col("after_hours")))
+
+    def inside(side: str):
+        hours = F.col(f"{side}_hours")
+        return F.sum(F.when((hours["start"] <= F.col("hour")) & (F.col("hour") < hours["end"]), F.col("n")).otherwise(0))
+
+    return (changed.join(hourly_actions(fact), "user_id", "left")
+            .groupBy("user_id", "user_age", "before_flag", "after_flag")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("actions"), inside("before").alias("before_inside"),
+                 inside("after").alias("after_inside")))
+
+
+def tier_spend_estimate(fact: DataFrame, prices: DataFrame, consumption: DataFrame) -> DataFrame:
     spend = (fact.filter(F.col("action") == R.PURCHASE).select("user_id", "product_id")
              .join(prices, "product_id", "left")
              .groupBy("user_id").agg(_count().alias("purchases"), F.sum("price").alias("spend")))
@@ -330,6 +380,38 @@ SELECT user_id, substr(action_time, 1, 7) AS month, user_type, CAST(sum(action_s
        count(*) AS actions
 FROM action_info GROUP BY 1, 2, 3"""
 
+PERSONA_TRANSITION_REPORT_BODY = """
+, f AS (
+  SELECT user_id, user_type, m FROM (
+    SELECT user_id, user_type, strptime(substr(action_time, 1, 7) || '-01', '%Y-%m-%d') AS m, row_number() OVER (
+             PARTITION BY user_id, substr(action_time, 1, 7) ORDER BY sum(action_score) DESC NULLS LAST, user_type) AS pos
+    FROM action_info WHERE action_time IS NOT NULL GROUP BY user_id, user_type, substr(action_time, 1, 7)) WHERE pos = 1),
+pairs AS (SELECT unnest(generate_series((SELECT min(m) FROM f), (SELECT max(m) FROM f) - INTERVAL 1 MONTH,
+                                        INTERVAL 1 MONTH)) AS m),
+moves AS (
+  SELECT p.m, a.user_type AS from_type, b.user_type AS to_type
+  FROM pairs p CROSS JOIN (SELECT DISTINCT user_id FROM f) u
+  LEFT JOIN f a ON a.user_id = u.user_id AND a.m = p.m
+  LEFT JOIN f b ON b.user_id = u.user_id AND b.m = p.m + INTERVAL 1 MONTH
+  WHERE a.user_id IS NOT NULL OR b.user_id IS NOT NULL)
+SELECT strftime(m, '%Y-%m') AS from_month, strftime(m + INTERVAL 1 MONTH, '%Y-%m') AS to_month, from_type, to_type,
+       count(*) AS users, count(*) / sum(count(*)) OVER (PARTITION BY m, from_type) AS share
+FROM moves GROUP BY m, from_type, to_type"""
+
+RULE_CHANGE_REPORT_BODY = """
+, c AS (
+  SELECT user_id, user_age, user_age_flag AS before_flag, user_action_start AS s, user_action_end AS e,
+         CASE user_age WHEN 19 THEN '青年' WHEN 25 THEN '中青年' WHEN 36 THEN '中年' ELSE '中老年' END AS after_flag,
+         CASE user_age WHEN 19 THEN 10 WHEN 25 THEN 5 WHEN 36 THEN 0 ELSE 10 END AS s2,
+         CASE user_age WHEN 19 THEN 22 WHEN 25 THEN 23 WHEN 36 THEN 23 ELSE 21 END AS e2
+  FROM canonical_users WHERE user_age IN (19, 25, 36, 46))
+SELECT c.user_id, c.user_age, before_flag, after_flag, count(a.h) AS actions,
+       count(*) FILTER (WHERE s <= a.h AND a.h < e) AS before_inside,
+       count(*) FILTER (WHERE s2 <= a.h AND a.h < e2) AS after_inside
+FROM c LEFT JOIN (SELECT user_id, CAST(substr(action_time, 12, 2) AS INTEGER) AS h FROM action_info
+                  WHERE action_time IS NOT NULL) a USING (user_id)
+GROUP BY c.user_id, c.user_age, before_flag, after_flag"""
+
 ACTIVE_HOURS_ADHERENCE_BODY = """
 SELECT user_id, count(*) AS actions, count(*) FILTER (WHERE inside) AS inside,
        count(*) FILTER (WHERE inside) / count(*) AS share

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules as R
@@ -81,12 +81,13 @@ def time_tags_from_counts(bucket_counts: DataFrame, rules: R.ProfileRules = R.DE
 
 # All three tags at once -------------------------------------------------------
 
-def activity(fact: DataFrame) -> DataFrame:
+def activity(fact: DataFrame, *by: Column) -> DataFrame:
     """Score, actions and purchases per user, persona and hour bucket: all that the three tags need.
 
     At most a few dozen rows per user, so jobs that need several tags read the fact once for this table.
+    ``by`` are further columns to group by, such as a month.
     """
-    return fact.groupBy("user_id", "user_type", "action_range").agg(
+    return fact.groupBy("user_id", "user_type", "action_range", *by).agg(
         F.sum("action_score").cast("long").alias("score"), F.count(F.lit(1)).alias("actions"),
         F.count(F.when(F.col("action") == R.PURCHASE, 1)).alias("purchases"))
 
@@ -119,10 +120,14 @@ def stack_tags(user_type: DataFrame, consumption: DataFrame, time: DataFrame) ->
                                      F.col("user_time_type").alias("tag"))))
 
 
+def tags_of(activity: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
+    """The three tags of every user, stacked."""
+    return stack_tags(personas_of(activity), tiers_of(activity, rules), times_of(activity, rules))
+
+
 def all_tags(fact: DataFrame, rules: R.ProfileRules = R.DEFAULT_RULES) -> DataFrame:
     """The three tags of every user, from one pass over the fact."""
-    table = stage(activity(fact), "activity")
-    return stack_tags(personas_of(table), tiers_of(table, rules), times_of(table, rules))
+    return tags_of(stage(activity(fact), "activity"), rules)
 
 
 # Reference SQL (DuckDB), each over the action fact built by ``actions.fact_sql``.

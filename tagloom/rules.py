@@ -6,7 +6,8 @@ they are written out exactly as published.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass
 
 # Age bands: (label, lowest age, highest age, active start hour, active end hour).
 # Ages outside every band (19, 25, 36, 46 and over 55) fall to OTHER_AGE_BAND.
@@ -39,10 +40,35 @@ CATEGORIES: tuple[tuple[int, str, str], ...] = (
     (7, "健身", "健身达人"),
 )
 
-# Gender values the eligibility rules test for.
 MALE = "男"
 FEMALE = "女"
 
+
+@dataclass(frozen=True)
+class Eligibility:
+    """Whom a category is open to; limits left out don't apply.
+
+    ``oldest_by_gender`` replaces ``oldest`` for single genders, with None for those the category is closed to.
+    """
+
+    youngest: int | None = None
+    oldest: int | None = None
+    oldest_by_gender: tuple[tuple[str, int | None], ...] = ()
+    least_wage: int | None = None
+
+
+# Categories that aren't listed are open to nobody.
+ELIGIBILITY: tuple[tuple[str, Eligibility], ...] = (
+    ("时尚服装", Eligibility(oldest=49)),
+    ("美食", Eligibility()),
+    ("娱乐", Eligibility(oldest=49)),
+    ("宝妈", Eligibility(oldest=49, oldest_by_gender=((MALE, None), (FEMALE, 35)))),
+    ("程序", Eligibility(oldest=49, least_wage=6000)),
+    ("退休礼物", Eligibility(youngest=50)),
+    ("影视", Eligibility()),
+    ("健身", Eligibility(oldest=49)),
+)
+
 # Action weights.
 ACTION_SCORES: tuple[tuple[str, int], ...] = (
     ("浏览", 1),
@@ -52,6 +78,7 @@ ACTION_SCORES: tuple[tuple[str, int], ...] = (
     ("购买", 5),
 )
 VIEW = "浏览"
+FAVOURITE = "收藏"
 PURCHASE = "购买"
 
 # Hour-of-day buckets: (label, first hour, last hour) and the visitor label of each.
@@ -118,18 +145,34 @@ class ProfileRules:
     tiers: tuple = TIERS
     other_tier: str = OTHER_TIER
     second_hand_keywords: tuple = SECOND_HAND_KEYWORDS
+    eligibility: tuple = ELIGIBILITY
     interest_sample_size: int = INTEREST_SAMPLE_SIZE
     seed: int = DEFAULT_SEED
-    extra: dict = field(default_factory=dict, compare=False)
+
+    @classmethod
+    def from_json(cls, text: str) -> ProfileRules:
+        """The default rules with the fields of a JSON object in place of theirs.
+
+        ``{"age_bands": [["青少年", null, 18, 10, 19], ...], "eligibility": [["美食", {"youngest": 18}]]}``
+        """
+        def fixed(value):
+            return tuple(map(fixed, value)) if isinstance(value, list) else value
+
+        given = json.loads(text)
+        if "eligibility" in given:
+            given["eligibility"] = [[name, Eligibility(**{k: fixed(v) for k, v in limits.items()})]
+                                    for name, limits in given["eligibility"]]
+        return cls(**{name: fixed(value) for name, value in given.items()})
 
 
 DEFAULT_RULES = ProfileRules()
 
-# A gap-free alternative: every age belongs to the nearest lower band.
+# Without gaps: ages between two bands belong to the older one.
 GAP_FREE_AGE_BANDS: tuple[tuple[str, int | None, int, int, int], ...] = (
-    ("青少年", None, 19, 10, 19),
-    ("青年", 20, 25, 10, 22),
-    ("中青年", 26, 36, 5, 23),
-    ("中年", 37, 46, 0, 23),
-    ("中老年", 47, 55, 10, 21),
+    ("青少年", None, 18, 10, 19),
+    ("青年", 19, 24, 10, 22),
+    ("中青年", 25, 35, 5, 23),
+    ("中年", 36, 45, 0, 23),
+    ("中老年", 46, 55, 10, 21),
 )
+GAP_FREE_RULES = ProfileRules(age_bands=GAP_FREE_AGE_BANDS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,16 @@ class RawTables:
     """Lazily opened raw tables of one input folder: ``<folder>/<name>.parquet``, or else ``<name>.csv``.
 
     CSV tables are read with declared column types; their header must name the columns in this order.
+    ``instead`` holds tables to use in place of stored ones, such as a part of the log.
     """
 
     spark: SparkSession
     folder: str
+    instead: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.instead:
+            return self.instead[name]
         path = f"{self.folder.rstrip('/')}/{name}"
         try:
             return self.spark.read.parquet(f"{path}.parquet")

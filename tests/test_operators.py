@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,15 +13,16 @@ from tagloom.operators.sampling import sample_list, stratified_sample
 from tagloom.operators.segment import longest_match_words
 
 
-def test_global_rank_equals_row_number(spark):
-    # Many equal values, sparse ids, a block size small enough to split groups.
-    df = spark.range(0, 3000).select((F.col("id") * 7919 % 100003 + 5_000_000_000).alias("uid"),
+@pytest.mark.parametrize("uid", ["id", "xxhash64(id)"])
+def test_global_rank_equals_row_number(spark, uid):
+    # Many equal values, under dense and under random 64-bit ids.
+    df = spark.range(0, 3000).select(F.expr(uid).alias("uid"),
                                      (F.col("id") % 7 + F.when(F.col("id") % 5 == 0, 100).otherwise(0)).alias("v"))
-    ranked = global_rank(df, "v", "uid", "r", total_col="n", block_bits=4)
-    plain = df.withColumn("r2", F.row_number().over(Window.orderBy(F.col("v").desc(), "uid")))
-    joined = ranked.join(plain, ["uid", "v"])
-    assert joined.filter(F.col("r") != F.col("r2")).count() == 0
-    assert joined.count() == 3000 and ranked.select(F.max("n")).first()[0] == 3000
+    order = [F.col("v").desc(), F.col("uid").asc()]
+    ranked = global_rank(df, order, "r", total_col="n").select("uid", "v", "r", "n").collect()
+    plain = df.withColumn("r", F.row_number().over(Window.orderBy(*order))).withColumn("n", F.lit(3000))
+    assert sorted(map(tuple, ranked)) == sorted(map(tuple, plain.collect()))
+    assert global_rank(df.limit(0), order, "r", total_col="n").count() == 0
 
 
 def test_dense_index_is_a_bijection(spark):
@@ -82,16 +84,14 @@ def test_round_half_even_sample_sizes(spark):
     assert got == [0, 2, 2, 31]
 
 
-def test_longest_match_segmentation(spark):
-    words = spark.createDataFrame([(w,) for w in ["春季", "夏季", "新款", "运动服", "运动", "夹克"]], "word string")
-    texts = spark.createDataFrame([("春季的运动服衬衫",), ("夹克的夹克",), ("",), ("运动运动服",)], "t string")
-    got = {r.t: r.words for r in longest_match_words(texts, "t", words).collect()}
-    assert got["春季的运动服衬衫"] == ["春季", "的", "运动服", "衬", "衫"]
-    assert got["夹克的夹克"] == ["夹克", "的", "夹克"]
-    assert got[""] == []
-    assert got["运动运动服"] == ["运动", "运动服"]
-    for t, ws in got.items():
-        assert "".join(ws) == t
+@pytest.mark.parametrize("trie_bytes", [1_000_000, 0])
+def test_longest_match_segmentation(spark, trie_bytes):
+    """The trie and the join for dictionaries too large for it give the same words."""
+    words = spark.createDataFrame([(w,) for w in ["春季", "夏季", "新款", "运动服", "运动", "夹克", "款夹克衫", "夹"]], "word string")
+    texts = spark.createDataFrame([("春季的运动服衬衫",), ("夹克的夹克",), ("",), ("运动运动服",), ("新款夹克衫",), (None,)], "t string")
+    got = {r.t: r.words for r in longest_match_words(texts, "t", words, trie_bytes=trie_bytes).collect()}
+    assert got == {"春季的运动服衬衫": ["春季", "的", "运动服", "衬", "衫"], "夹克的夹克": ["夹克", "的", "夹克"], "": [], None: [],
+                   "运动运动服": ["运动", "运动服"], "新款夹克衫": ["新款", "夹克", "衫"]}
 
 
 def test_date_spine(spark):

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tagloom import jobs
-from tagloom.plans import tags
+from tagloom.plans import tags, words
 from tagloom.plans.base import Workspace
 
 
@@ -22,10 +22,17 @@ def test_tags_run_without_python_and_push_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(action), EqualTo(action,购买)" in purchases
 
 
-def test_purchase_rank_numbers_rows_in_blocks(spark, data_root):
+def test_segmentation_shuffles_no_titles(spark, data_root):
     ws = Workspace(spark, f"{data_root}/sf0.001")
-    text = plan_text(tags.purchaser_rank(ws.action_fact(stage=False)))
-    assert "hashpartitioning(counts" in text and "__blk" in text
+    text = plan_text(words.segmented_titles(ws.catalog(), ws.raw.seg_dict))
+    assert "ArrowEvalPython" in text and "Exchange" not in text
+
+
+def test_tags_of_a_profile_read_the_log_once(spark, data_root):
+    ws = Workspace(spark, f"{data_root}/sf0.001")
+    activity = ws.activity()
+    for df in (tags.personas_of(activity), tags.tiers_of(activity), tags.times_of(activity)):
+        assert "action_log" not in plan_text(df)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from tagloom import jobs
-from tagloom.plans import actions, catalog, reports, tags, users, words
+from tagloom.plans import (actions, attribution, audiences, baskets, catalog, interests, reports, retention, sales, tags,
+                           users, words)
 from tagloom.sources.tables import RAW_TABLES
 
 fact = actions.fact_sql
@@ -61,6 +62,17 @@ CASES = {
     "city_tier_summary": fact(reports.CITY_TIER_SUMMARY_BODY),
     "user_profile_wide": fact(reports.USER_PROFILE_WIDE_BODY),
     "tag_coverage_report": fact(reports.TAG_COVERAGE_REPORT_BODY),
+    "persona_transition_report": fact(reports.PERSONA_TRANSITION_REPORT_BODY),
+    "rule_change_report": fact(reports.RULE_CHANGE_REPORT_BODY),
+    "audience_sizes": fact(audiences.AUDIENCE_SIZES_BODY),
+    "purchase_last_touch": attribution.PURCHASE_LAST_TOUCH_SQL,
+    "products_bought_together": fact(baskets.PRODUCTS_BOUGHT_TOGETHER_BODY),
+    "user_keyword_interests": interests.USER_KEYWORD_INTERESTS_SQL,
+    "user_retention_cohorts": retention.USER_RETENTION_COHORTS_SQL,
+    "rfm_scores": fact(sales.RFM_SCORES_BODY),
+    "monthly_sales_report": fact(sales.MONTHLY_SALES_REPORT_BODY),
+    "price_drop_alerts": fact(sales.PRICE_DROP_ALERTS_BODY),
+    "profile_from_csv": fact(tags.STACKED_TAGS_BODY),
 }
 
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from tagloom import jobs
+from tagloom import rules as R
 from tagloom.functions import actions as A
 from tagloom.functions import codec, text
 from tagloom.functions import users as U
+from tagloom.plans.base import profile_rules
 
 
 def one_col(spark, values, ddl="v string"):
@@ -115,3 +118,24 @@ def test_action_time_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert tuple(row) == ("2024-03-10 02:16", "00~08时")
+
+
+def test_rules_from_json_reach_bands_and_eligibility(spark):
+    rules = R.ProfileRules.from_json("""{"age_bands": [["young", null, 30, 8, 20]], "other_age_band": ["old", 9, 12],
+        "eligibility": [["美食", {"youngest": 18, "oldest_by_gender": [["男", 40]]}]]}""")
+    df = spark.createDataFrame([(30, "男"), (31, "男"), (41, "男"), (41, "女"), (17, None)], "a int, g string")
+    got = [tuple(r) for r in df.select(U.age_band(F.col("a"), rules), F.size(U.eligible_categories(
+        F.col("a"), F.col("g"), F.lit(1), rules))).collect()]
+    assert got == [("young", 1), ("old", 1), ("old", 0), ("old", 1), ("young", 0)]
+    assert rules.action_scores == R.DEFAULT_RULES.action_scores
+
+
+def test_jobs_build_by_chosen_rules_beside_the_default_ones(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    default = jobs.user_info_build(spark, folder)
+    with profile_rules(R.GAP_FREE_RULES):
+        gap_free = jobs.user_info_build(spark, folder)
+
+    def band_of_19(df):
+        return {r.user_age_flag for r in df.filter("user_age = 19").collect()}
+    assert band_of_19(default) == {"老年"} and band_of_19(gap_free) == {"青年"}
