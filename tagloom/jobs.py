@@ -140,6 +140,12 @@ def top_title_words_per_category(spark: SparkSession, source_dir: str) -> DataFr
         words.title_word_frequency(workspace(spark, source_dir).product_words()))
 
 
+def dictionary_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words in product titles that the segmentation dictionary lacks."""
+    ws = workspace(spark, source_dir)
+    return words.dictionary_candidates(ws.catalog(stage=False), ws.raw.seg_dict)
+
+
 # Users -------------------------------------------------------------------------
 
 def user_record_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -166,3 +166,9 @@ UNION ALL SELECT user_id, 'user_time_type', user_time_type FROM (""" + TAG_USER_
 
 PURCHASE_COUNTS_BODY = """
 SELECT user_id, count(*) AS counts FROM action_info WHERE action = '购买' GROUP BY user_id"""
+
+PURCHASER_TOTAL_BODY = """
+SELECT nullif(count(DISTINCT user_id), 0) AS purchasers FROM action_info WHERE action = '购买'"""
+
+PERSONA_SUMS_BODY = """
+SELECT user_id, user_type, CAST(sum(action_score) AS BIGINT) AS score FROM action_info GROUP BY user_id, user_type"""

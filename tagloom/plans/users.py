@@ -65,16 +65,16 @@ def canonical_users(users: DataFrame) -> DataFrame:
 def user_record_conflicts(raw_users: DataFrame) -> DataFrame:
     """User ids whose distinct raw records disagree, with the names of differing fields."""
     fields = [c for c in RAW_USER_COLUMNS if c != "user_id"]
-    distinct = raw_users.select(*RAW_USER_COLUMNS).distinct()
-    per_record = distinct.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("distinct_records"),
-        *[F.count_distinct(F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n"))).alias(f"__d_{c}")
-          for c in fields])
-    rows = raw_users.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"))
-    differing = F.array_compact(F.array(*[F.when(F.col(f"__d_{c}") > 1, F.lit(c)) for c in fields]))
-    return (per_record.filter(F.col("distinct_records") >= 2)
-            .join(rows, "user_id")
-            .select("user_id", "records", "distinct_records", differing.alias("fields")))
+    records = raw_users.groupBy(*RAW_USER_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+
+    def differs(field: str):
+        """Two values, or a value and a null; all in one pass, unlike counts of distinct values."""
+        return (F.min(field) != F.max(field)) | F.count(field).between(1, F.count(F.lit(1)) - 1)
+
+    return (records.groupBy("user_id").agg(
+        F.sum("__n").alias("records"), F.count(F.lit(1)).alias("distinct_records"),
+        F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in fields])).alias("fields"))
+        .filter(F.col("distinct_records") >= 2))
 
 
 # Reference SQL (DuckDB) over the raw tables, a cross-check of the job above.
@@ -167,3 +167,8 @@ FROM (SELECT user_id, product_type_list,
       FROM user_info)""")
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_users"
+
+# The user table as flat sinks hold it, with the category list printed.
+USER_INFO_FLAT_SQL = ("WITH " + USER_ROWS_SQL + """
+SELECT * REPLACE ('[' || array_to_string(list_transform(product_type_list, lambda x: '''' || x || ''''), ', ') || ']'
+                  AS product_type_list) FROM user_info""")

@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom import jobs
@@ -56,3 +57,25 @@ def test_recommendations_are_unseen_and_ten_at_most(spark, data_root):
     assert recs.join(seen, ["user_id", "product_id"]).count() == 0
     assert recs.groupBy("user_id").count().filter(F.col("count") > 10).count() == 0
     assert recs.count() > 0
+
+
+def test_segments_follow_score_shares(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    found = {r.user_id: r for r in jobs.user_segments(spark, folder).collect()}
+    scores = {}
+    for r in workspace(spark, folder).action_fact().groupBy("user_id", "product_type").agg(F.sum("action_score")).collect():
+        scores.setdefault(r[0], {})[r[1]] = r[2] or 0
+    assert set(found) == set(scores) and {r.segment for r in found.values()} <= set(range(6))
+    for user, row in found.items():
+        total = sum(scores[user].values())
+        assert row.leading_share == pytest.approx(max(scores[user].values()) / total if total else 0)
+        assert total == 0 or scores[user][row.leading_category] == max(scores[user].values())
+
+
+def test_cold_start_covers_exactly_the_users_without_actions(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    ws = workspace(spark, folder)
+    found = jobs.cold_start_persona_model(spark, folder).collect()
+    idle = ws.canonical_users().join(ws.action_fact(), "user_id", "left_anti")
+    assert sorted(r.user_id for r in found) == sorted(r.user_id for r in idle.collect())
+    assert {r.predicted_user_type for r in found} <= {persona for _, _, persona in ws.rules.categories}

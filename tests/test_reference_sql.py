@@ -73,6 +73,14 @@ CASES = {
     "monthly_sales_report": fact(sales.MONTHLY_SALES_REPORT_BODY),
     "price_drop_alerts": fact(sales.PRICE_DROP_ALERTS_BODY),
     "profile_from_csv": fact(tags.STACKED_TAGS_BODY),
+    "dictionary_candidates": words.DICTIONARY_CANDIDATES_SQL,
+    "stopword_scan": words.STOPWORD_SCAN_SQL,
+    "stopword_remove": words.STOPWORD_REMOVE_SQL,
+    "purchaser_total": fact(tags.PURCHASER_TOTAL_BODY),
+    "view_sql": fact(tags.PERSONA_SUMS_BODY),
+    "csv_sink_overwrite": actions.ACTION_FACT_BUILD_SQL,
+    "csv_sink_quoted": users.USER_INFO_FLAT_SQL,
+    "jdbc_sink_overwrite": users.USER_INFO_FLAT_SQL,
 }
 
 
