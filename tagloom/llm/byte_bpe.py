@@ -138,7 +138,7 @@ class Codec:
         # Each byte stands as the character of the same number.
         self._table("vocabulary", pd.DataFrame({"token": self.ranks.values(),
                                                 "bytes": [t.decode("latin-1") for t in self.ranks]}))
-        self.encoder = PieceEncoder(self._encode_pieces, _REMEMBERED)
+        self.encoder = PieceEncoder(self._encode_pieces)
         self._runs: dict[bytes, bytes] = {}
 
     def _table(self, name: str, rows: pd.DataFrame) -> None:

@@ -21,5 +21,10 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     tokenizer.encode_special_tokens = True
     rng = random.Random(1)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(15))) for _ in range(20_000)]
+    texts += [" ".join("".join(rng.choices("abéßΣжİ中e", k=rng.randrange(1, 9))) for _ in range(300)) for _ in range(200)]
     whole = [array("I", e.ids).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert list(library_encoder(path).encode_texts(texts)) == whole
+    encoder = library_encoder(path)
+    assert list(encoder.encode_texts(texts)) == whole
+    # Forgetting pieces changes no ids.
+    encoder._most = 10_000
+    assert list(encoder.encode_texts(t for text in texts for t in (text, None))) == [i for ids in whole for i in (ids, b"")]
