@@ -27,6 +27,7 @@ ISLANDS = 2
 ERAS = 2
 POPULATION = 6
 GENERATIONS = 8
+MOST_TASKS = 20_000
 _MAX_BINS = 1 << 20
 
 Bins = list[list[int]]
@@ -116,12 +117,14 @@ def pack(items: DataFrame, capacity: int) -> DataFrame:
         return pd.Series([evolve(x.tolist(), capacity, [y.tolist() for y in e], int(s))
                           for x, e, s in zip(lengths, elites, seed, strict=True)])
 
+    # Named, since so few rows would otherwise be merged into few tasks.
+    tasks = min(blocks * ISLANDS, MOST_TASKS)
     lengths = F.col("items.length").alias("lengths")
     state = dealt.select("block", lengths, F.expr("cast(array() as array<array<int>>)").alias("elites"))
     for era in range(ERAS):
         seed = F.hash("block", "island", F.lit(era)).cast("long") + (1 << 31)
         state = stage(state.select("*", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
-                      .repartition("block", "island")
+                      .repartition(tasks, "block", "island")
                       .select("block", "lengths", island("lengths", "elites", seed).alias("elite"))
                       .groupBy("block").agg(F.first("lengths").alias("lengths"),
                                             F.sort_array(F.collect_list("elite")).alias("elites")), "packing-era")
