@@ -22,6 +22,9 @@ IP = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 ISO_DATE = r"(?<![\w-])(?:1[6-9]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 DOTTED_DATE = r"(?<![\w.])(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:1[6-9]|20)\d\d(?!\d|\.\d)"
 SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+VALID_DIGITS = r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}$"
+# One in nine permuted numbers isn't valid, so this many repeats never run out.
+REPEATS = 40
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)"
          r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
          r"|(?<![\w.-])\d{3}([.-])\d{3}\1\d{4}(?![\w-])")
@@ -103,20 +106,43 @@ def _date(value: Column, form: str, key: str) -> Column:
     return F.coalesce(moved, value)
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _respelled(value: Column, digits: Column) -> Column:
+    """``value`` with ``digits`` in place of its own, so that all spellings of a number get the same ones."""
+    def char(i: Column, new: Column) -> Column:
+        own = F.substring(value, i, F.lit(1))
+        return F.when(own.between("0", "9"), F.substring(
+            new, F.char_length(_digits(F.substring(value, F.lit(1), i))), F.lit(1))).otherwise(own)
+
+    return F.element_at(F.transform(F.array(digits), lambda new: F.array_join(F.transform(
+        F.sequence(F.lit(1), F.char_length(value)), lambda i: char(i, new)), "")), 1)
+
+
+def _social_security(value: Column, key: str) -> Column:
+    """The digits are permuted again while they are no valid number, which keeps different numbers apart."""
+    permuted = F.aggregate(F.sequence(F.lit(1), F.lit(REPEATS)), permuted_text(_digits(value), key),
+                           lambda new, _: F.when(new.rlike(VALID_DIGITS), new).otherwise(permuted_text(new, key)))
+    return _respelled(value, permuted)
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted, then the last is made to fit."""
-    body = permuted_text(F.substring(value, F.lit(1), F.char_length(value) - 1), key)
-    digits = F.regexp_replace(value, r"\D", "")
+    digits = _digits(value)
+    body = permuted_text(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key)
     with_check = F.element_at(F.transform(F.array(body), lambda b: F.concat(b, F.element_at(F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string")),
-        lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(b, r"\D", ""), d))), 1))), 1)
-    return F.when(F.call_function("luhn_check", digits), with_check).otherwise(value)
+        lambda d: F.call_function("luhn_check", F.concat(b, d))), 1))), 1)
+    return F.when(F.call_function("luhn_check", digits), _respelled(value, with_check)).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value that PRIVATE matches; values that fail their validation stay."""
     whole = {name: f"^(?:{pattern})$" for name, pattern in
-             {"ip": IP, "iso": ISO_DATE, "dotted": DOTTED_DATE, "card": CARD}.items()}
+             {"ip": IP, "iso": ISO_DATE, "dotted": DOTTED_DATE, "card": CARD, "social": SOCIAL_SECURITY,
+              "phone": PHONE}.items()}
     head = F.regexp_extract(value, KEPT_HEAD, 0)
     rest = F.substring(value, F.char_length(head) + 1, F.char_length(value))
     at = F.instr(value, "@")
@@ -126,13 +152,16 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(whole["iso"]), _date(value, "yyyy-MM-dd", key))
             .when(value.rlike(whole["dotted"]), _date(value, "dd.MM.yyyy", key))
             .when(value.rlike(whole["card"]), _card(value, key))
+            .when(value.rlike(whole["social"]), _social_security(value, key))
+            .when(value.rlike(whole["phone"]), F.concat(head, _respelled(rest, permuted_text(_digits(rest), key))))
             .otherwise(F.concat(head, permuted_text(rest, key))))
 
 
 def pseudonymise(documents: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """``documents`` with the personal data in ``text`` replaced; all other columns and all rows stay.
 
-    ``count_as`` names a further column for the number of values replaced. A null text stays null.
+    ``count_as`` names a further column for the number of values replaced; a column of that name is left out. A
+    null text stays null, repeated rows stay alike, and a table without rows stays empty.
     """
     row = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     found = row.select("row", F.regexp_extract_all("row.text", F.lit(PRIVATE), F.lit(0)).alias("found"))
@@ -141,7 +170,8 @@ def pseudonymise(documents: DataFrame, key: str, count_as: str | None = None) ->
     joined = F.when(F.size("found") > 0, F.array_join(F.transform(
         F.arrays_zip(gaps.alias("gap"), F.col("new").alias("value")),
         lambda part: F.concat(part["gap"], F.coalesce(part["value"], F.lit("")))), "")).otherwise(F.col("row.text"))
-    columns = [joined.alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in documents.columns]
+    columns = [joined.alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in documents.columns
+               if c != count_as]
     if count_as:
         columns.append(F.coalesce(F.size(F.filter(F.arrays_zip(F.col("found").alias("old"), F.col("new").alias("new")),
                                                   lambda x: x["old"] != x["new"])), F.lit(0)).alias(count_as))

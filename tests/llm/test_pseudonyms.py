@@ -1,6 +1,7 @@
 """All personal data and secrets here are made up for the tests."""
 
 import datetime
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -68,3 +69,40 @@ def test_other_columns_rows_and_counts(spark):
     assert out.columns == [*documents.columns, "n"]
     assert sorted((r.n, r.found or "") for r in out.collect()) == [(0, ""), (1, "x"), (1, "x")]
     assert P.pseudonymise(documents.limit(0), "k").count() == 0
+
+
+def permuted_digits(digits, key):
+    """The Feistel network in plain Python."""
+    for turn in range(P.ROUNDS):
+        half = len(digits) // 2
+        first, second = digits[:half], digits[half:]
+        moving, other = (second, first) if turn % 2 == 0 else (first, second)
+        moved = "".join(str((int(c) + int(hashlib.sha256("\0".join([key, str(turn), str(i), other]).encode())
+                                          .hexdigest()[:12], 16)) % 10) for i, c in enumerate(moving, 1))
+        digits = first + moved if turn % 2 == 0 else moved + second
+    return digits
+
+
+def test_every_valid_social_security_number_gets_one_of_its_own(spark):
+    numbers = [f"{a:03}-{b:02}-{c:04}" for a in range(1, 899, 31) if a != 666 for b in (1, 50, 99) for c in range(1, 9999, 700)]
+    found = replaced(spark, numbers)
+    assert len(set(found)) == len(numbers)
+    for number, text in zip(numbers, found, strict=True):
+        digits = permuted_digits(number.replace("-", ""), "k")
+        while not re.match(P.VALID_DIGITS, digits):
+            digits = permuted_digits(digits, "k")
+        assert text == f"{digits[:3]}-{digits[3:5]}-{digits[5:]}" and re.fullmatch(P.SOCIAL_SECURITY, text)
+
+
+def test_spellings_of_a_number_stay_linked(spark):
+    for spellings in (["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+                      ["+1 (017) 555-7713", "+1 017 555 7713", "017-555-7713", "017.555.7713"]):
+        found = replaced(spark, spellings)
+        assert len({re.sub(r"^\+1|\D", "", text) for text in found}) == 1
+        assert [shape(text) for text in found] == [shape(text) for text in spellings]
+
+
+def test_a_clashing_count_is_replaced(spark):
+    documents = spark.createDataFrame([(1, "a.b@example.org", 7)], "doc_id long, text string, n long")
+    out = P.pseudonymise(documents, "k", count_as="n")
+    assert out.columns == ["doc_id", "text", "n"] and out.first().n == 1
