@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .components import components
 from .staging import stage
@@ -58,16 +59,17 @@ def majority(hashes: np.ndarray) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row of ``documents`` (doc_id, text)."""
+    """``documents`` with a fingerprint (a signed long) in place of ``text``."""
+    others = documents.drop("text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(0)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found.view(np.int64))],
+                                             [*batch.schema.names[1:], "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        hashed, "doc_id long, fingerprint long")
+    return documents.select("text", *others.columns).mapInArrow(
+        hashed, StructType([*others.schema.fields, StructField("fingerprint", LongType())]))
 
 
 def _signed(mask: int) -> int:
@@ -104,6 +106,17 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
             .select("a", "b"))
 
 
+def _groups(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """fingerprint, root (the same for all of a component) and component_id (its least doc_id)."""
+    # Exact copies share a fingerprint, so only different ones are compared.
+    prints = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "different-fingerprints")
+    found = components(links(prints.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
+    rooted = stage(prints.join(found, "fingerprint", "left")
+                   .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "roots")
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return stage(rooted.join(names, "root").select("fingerprint", "root", "component_id"), "members")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """doc_id, fingerprint (a signed long) and component_id of every row of ``documents`` (doc_id, text).
@@ -112,28 +125,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     empty texts have fingerprint 0 and link like others. Rows without a doc_id take part, and a
     component of nothing else has a null id. Repeated rows stay; no rows give no rows.
     """
-    hashed = stage(fingerprints(documents, shingle_words), "fingerprints")
-    # Exact copies share a fingerprint, so only different ones are compared.
-    prints = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "different-fingerprints")
-    found = components(links(prints.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = stage(prints.join(found, "fingerprint", "left")
-                   .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "roots")
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = stage(rooted.join(names, "root").select("fingerprint", "component_id"), "members")
-    return hashed.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    hashed = stage(fingerprints(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words),
+                   "fingerprints")
+    return hashed.join(_groups(hashed, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of each component of ``documents``: the one with the least doc_id, rows without an id last.
 
-    Rows are told apart by themselves, not by doc_id: different texts that share an id both stay, and of
+    Rows are told apart by doc_id and text: different texts that share an id both stay, and of
     repeated rows one does. Null and empty texts are near duplicates of each other; no rows give no rows.
     """
-    rows = stage(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
-                 "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_distance)
-    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
-    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    doc_id, text_key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")
+    hashed = stage(fingerprints(documents.select(doc_id, text_key, "text"), shingle_words), "fingerprints")
+    rows = (hashed.join(_groups(hashed, max_distance), "fingerprint")
+            .groupBy("root", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "n"))
+    kept = stage(rows.groupBy("root").agg(first.alias("first")).select("first.*"), "kept-rows")
+
+    keyed = documents.select(F.struct("*").alias("document"), doc_id, text_key)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return keyed.join(rows, keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"]),
+                          "left_semi")
+
+    result = chosen(kept.filter("n = 1"))
+    if not kept.filter("n > 1").isEmpty():
+        result = result.unionByName(chosen(kept.filter("n > 1")).dropDuplicates(["doc_id", "text_key"]))
+    return result.select("document.*")
