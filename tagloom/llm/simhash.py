@@ -101,20 +101,21 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         # The number of zeros below the only differing bit; the sign bit has 63.
         at = F.when(inside < 0, F.lit(BITS - 1)).otherwise(F.bit_count(inside - 1))
         place = (F.when(inside == 0, F.lit(lowest)).when(F.bit_count(inside) == 1, at).otherwise(place))
-    return (left.join(right, ["bit", "rest"])
+    return (left.join(right.hint("merge"), ["bit", "rest"])
             .filter((F.col("a") > F.col("b")) & (F.bit_count(differ) <= max_distance) & (F.col("bit") == place))
             .select("a", "b"))
 
 
 def _groups(hashed: DataFrame, max_distance: int) -> DataFrame:
     """fingerprint, root (the same for all of a component) and component_id (its least doc_id)."""
-    # Exact copies share a fingerprint, so only different ones are compared.
+    # Exact copies share a fingerprint, so only different ones are compared. These tables grow with the corpus,
+    # so joins merge sorted shares of them; a broadcast would gather them in the driver.
     prints = stage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "different-fingerprints")
     found = components(links(prints.select("fingerprint"), max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = stage(prints.join(found, "fingerprint", "left")
+    rooted = stage(prints.join(found.hint("merge"), "fingerprint", "left")
                    .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "roots")
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return stage(rooted.join(names, "root").select("fingerprint", "root", "component_id"), "members")
+    return stage(rooted.join(names.hint("merge"), "root").select("fingerprint", "root", "component_id"), "members")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -127,7 +128,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     hashed = stage(fingerprints(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words),
                    "fingerprints")
-    return hashed.join(_groups(hashed, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return hashed.join(_groups(hashed, max_distance).hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -139,7 +140,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     doc_id, text_key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")
     hashed = stage(fingerprints(documents.select(doc_id, text_key, "text"), shingle_words), "fingerprints")
-    rows = (hashed.join(_groups(hashed, max_distance), "fingerprint")
+    rows = (hashed.join(_groups(hashed, max_distance).hint("merge"), "fingerprint")
             .groupBy("root", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key", "n"))
     kept = stage(rows.groupBy("root").agg(first.alias("first")).select("first.*"), "kept-rows")

@@ -73,3 +73,10 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]), seed=42) for i in range(6)]
     expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 6)
     assert simhash.fingerprint(text) == expected
+
+
+def test_no_table_of_the_corpus_is_gathered_in_the_driver(spark, capsys):
+    documents = spark.createDataFrame([(i, f"text {i // 2} of a few words") for i in range(20)], "doc_id long, text string")
+    simhash.near_duplicates(documents).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 1 and "Broadcast" not in plans
