@@ -148,7 +148,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     keyed = documents.select(F.struct("*").alias("document"), doc_id, text_key)
 
     def chosen(rows: DataFrame) -> DataFrame:
-        return keyed.join(rows, keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"]),
+        return keyed.join(rows.hint("merge"), keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"]),
                           "left_semi")
 
     result = chosen(kept.filter("n = 1"))

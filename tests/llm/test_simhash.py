@@ -78,5 +78,6 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
 def test_no_table_of_the_corpus_is_gathered_in_the_driver(spark, capsys):
     documents = spark.createDataFrame([(i, f"text {i // 2} of a few words") for i in range(20)], "doc_id long, text string")
     simhash.near_duplicates(documents).explain()
+    simhash.drop_near_duplicates(documents).explain()
     plans = capsys.readouterr().out
-    assert plans.count("SortMergeJoin") == 1 and "Broadcast" not in plans
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
