@@ -29,8 +29,12 @@ LISTED_WORDS = 100_000
 SIZE = 24
 TRAINERS = 8
 ROUNDS = 3
-STEPS = 250
 BATCH = 2048
+# A small corpus is gone through as often as it takes to give the trainers so many lessons.
+LEAST_LESSONS = 12_000_000
+# A lesson stands for so many occurrences of an example at most.
+LESSON = 16
+TRAINER_LESSONS = 10_000_000
 NOISE = 128
 RATE = 0.15
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
@@ -85,22 +89,19 @@ class Model:
             found[at:at + (1 << 15)] = scores - totals[pairs[:, 0], pairs[:, 1]]
         return found / np.log(10)
 
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, counts: np.ndarray, noise: np.ndarray,
-              seed: int) -> None:
-        """Tell drawn examples from words drawn by their share ``noise``."""
+    def learn(self, lessons: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: np.ndarray, seed: int) -> None:
+        """Tell the words of ``lessons`` (contexts, targets, weights of mean 1) from words drawn by their share ``noise``."""
         rng = np.random.default_rng(seed)
-        drawn, others = np.cumsum(counts) / counts.sum(), np.cumsum(noise)
+        others = np.cumsum(noise)
         offset = np.log(NOISE * noise).astype(self.bias.dtype)
         past = [np.full_like(w, 1e-2) for w in self.weights()]
-        for _ in range(STEPS):
-            rows = np.minimum(np.searchsorted(drawn, rng.random(BATCH)), len(counts) - 1)
+        for context, true, weight in lessons:
             false = np.minimum(np.searchsorted(others, rng.random(NOISE)), len(noise) - 1)
-            context, true = contexts[rows], targets[rows]
             guess = self.predicted(context)
             right = (guess * self.target[true]).sum(axis=1) + self.bias[true] - offset[true]
             wrong = guess @ self.target[false].T + self.bias[false] - offset[false]
-            right = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-            wrong = -1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
+            right = weight / (1 + np.exp(np.clip(right, -30, 30)))
+            wrong = -weight[:, None] / (1 + np.exp(-np.clip(wrong, -30, 30)))
             back = right[:, None] * self.target[true] + wrong @ self.target[false]
             changes = [np.zeros_like(w) for w in self.weights()]
             for i in range(2):
@@ -110,10 +111,10 @@ class Model:
             np.add.at(changes[2], false, wrong.T @ guess)
             np.add.at(changes[3], true, right)
             np.add.at(changes[3], false, wrong.sum(axis=0))
-            for weight, change, total in zip(self.weights(), changes, past, strict=True):
+            for own, change, total in zip(self.weights(), changes, past, strict=True):
                 change /= BATCH
                 total += change * change
-                weight += RATE * change / np.sqrt(total)
+                own += RATE * change / np.sqrt(total)
 
 
 def _contexts(outcomes: np.ndarray) -> np.ndarray:
@@ -218,10 +219,21 @@ def _all_totals(spark: SparkSession, model: Model) -> np.ndarray:
     return np.stack(rows.sort_values("id")["totals"])
 
 
+def lessons(counted: DataFrame, total: int) -> DataFrame:
+    """Every example of ``counted`` (example, n; ``total`` is the sum of n) in one or more rows.
+
+    example, weight (over an example's rows they sum up to its n) and order, a number that mixes the rows.
+    """
+    copies = F.ceil(F.col("n") / F.lit(min(LESSON, total / LEAST_LESSONS)))
+    return (counted.select("example", (F.col("n") / copies).alias("weight"), F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+            .select("example", "weight", F.xxhash64("example", "copy").alias("order")))
+
+
 def _train(training: DataFrame, known: dict[bytes, int], end: int, counts: np.ndarray) -> Model:
     """Fit a model to all of ``training``, counted by two context words and the word that follows.
 
-    There are at most as many different examples as outcomes to the third power, however large the corpus.
+    Every example is learned from, as much as it occurs. There are at most as many different ones as outcomes to
+    the third power, however large the corpus.
     """
     base = len(counts)
 
@@ -234,23 +246,42 @@ def _train(training: DataFrame, known: dict[bytes, int], end: int, counts: np.nd
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["example", "n"])
 
     counted = stage(training.mapInArrow(examples, "example long, n long").groupBy("example")
-                    .agg(F.sum("n").alias("n"))
-                    .withColumn("trainer", F.pmod(F.xxhash64("example"), F.lit(TRAINERS))), "language-model-examples")
+                    .agg(F.sum("n").alias("n")), "language-model-examples")
+    total = counted.agg(F.sum("n")).first()[0]
+    rows = lessons(counted, total)
+    number = rows.count()
+    trainers = max(TRAINERS, number // (ROUNDS * TRAINER_LESSONS) + 1)
     model = Model.start(counts)
     noise = counts / counts.sum()
 
-    def trainer(model: Model, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def fit(share: pd.DataFrame) -> pd.DataFrame:
-            keys = share["example"].to_numpy()
-            contexts = np.stack([keys // base // base, keys // base % base], axis=1)
+    def trainer(model: Model, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = 0.0
+
+            def parts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                nonlocal seen
+                for batch in batches:
+                    for at in range(0, len(batch), BATCH):
+                        keys, weights = (c.to_numpy() for c in batch.slice(at, BATCH).columns)
+                        seen += weights.sum()
+                        yield (np.stack([keys // base // base, keys // base % base], axis=1), keys % base,
+                               (weights * (number / total)).astype(np.float32))
+
             own = Model(*[w.astype(np.float32) for w in model.weights()])
-            own.learn(contexts, keys % base, share["n"].to_numpy(), noise, seed)
-            return pd.DataFrame({"weights": [np.concatenate([w.ravel() for w in own.weights()]).astype(float)]})
+            own.learn(parts(), noise, seed)
+            if seen:
+                yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [
+                    np.concatenate([w.ravel() for w in own.weights()]).astype(float)]})
         return fit
 
     for turn in range(ROUNDS):
-        fitted = counted.groupBy("trainer").applyInPandas(trainer(model, turn), "weights array<double>").collect()
-        mean = np.mean([r.weights for r in fitted], axis=0)
+        fitted = (rows.filter(F.pmod("order", F.lit(ROUNDS)) == turn).repartition(trainers, "order")
+                  .sortWithinPartitions("order", "example").select("example", "weight")
+                  .mapInArrow(trainer(model, turn), "seen double, weights array<double>").collect())
+        if not fitted:
+            continue
+        fitted.sort(key=lambda r: (r.seen, r.weights[0]))
+        mean = np.average([r.weights for r in fitted], axis=0, weights=[r.seen for r in fitted])
         cuts = np.cumsum([w.size for w in model.weights()])[:-1]
         model = Model(*[part.reshape(w.shape) for part, w in zip(np.split(mean, cuts), model.weights(), strict=True)])
     return model

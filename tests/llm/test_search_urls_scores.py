@@ -89,6 +89,16 @@ def test_language_model_beats_word_counts_on_held_out_text(spark):
     assert language_model.score(documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_every_example_as_often_as_it_occurs(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_LESSONS", 500)
+    counts = {i: 1 + i % 7 for i in range(1000)} | {1000: 100_000}
+    rows = spark.createDataFrame(list(counts.items()), "example long, n long")
+    found = language_model.lessons(rows, sum(counts.values())).groupBy("example").agg(
+        F.sum("weight"), F.max("weight"), F.count_distinct("order")).collect()
+    assert {r[0]: round(r[1], 6) for r in found} == counts
+    assert max(r[2] for r in found) <= 16 and max(r[3] for r in found) == 100_000 / 16
+
+
 def test_packing_is_gapless_and_close_to_the_least(spark):
     rng = random.Random(3)
     rows = [(i, min(rng.choice([3, 40, 300]) * rng.randint(1, 9), 1000)) for i in range(900)] + [(5, 10), (5, 10)]
