@@ -18,6 +18,14 @@ def test_csv_round_trip_is_lossless(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_files_stay_small_unless_one_is_asked_for(spark, tmp_path):
+    df = spark.range(25).coalesce(1)
+    for name, options, files in (("many", {}, 3), ("one", {"single_file": True}, 1)):
+        write_csv(df, str(tmp_path / name), rows_per_file=10, **options)
+        assert len(list((tmp_path / name).glob("*.csv"))) == files
+        assert sorted(read_csv_typed(spark, str(tmp_path / name), df.schema).collect()) == df.collect()
+
+
 def test_csv_overwrite_keeps_only_last(spark, tmp_path):
     path = str(tmp_path / "t")
     a = spark.createDataFrame([(1, "a", "1", "男", "c", "1线", "5000")], SHOP_USERS)
