@@ -56,3 +56,13 @@ def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     kept = corpus_pipeline.quality_rules(spark, documents, "")
     assert kept.columns == documents.columns
     assert sorted(r.n_words for r in kept.collect()) == [2, 4]
+
+
+def test_filtering_writes_no_copy_of_the_texts(spark, monkeypatch):
+    written, stage = [], quality.stage
+    monkeypatch.setattr(quality, "stage", lambda df, name: written.append(df.columns) or stage(df, name))
+    good = " ".join(f"word{i}" for i in range(40))
+    documents = spark.createDataFrame([(1, good, "en", "s"), (2, "short", "en", "s")],
+                                      "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in quality.keep(documents).collect()] == [1]
+    assert written and not any({"row", "text"} & set(columns) for columns in written)
