@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ LESSON = 16
 TRAINER_LESSONS = 10_000_000
 NOISE = 128
 RATE = 0.15
+# Text whose words are held at once when documents are judged; as Python objects they take ten times as much.
+JUDGED_BYTES = 4_000_000
 END = xxhash.xxh64_intdigest(b"\n") - (1 << 63)
 
 
@@ -129,6 +133,16 @@ def _outcomes(text_words: list[bytes], known: dict[bytes, int], end: int) -> np.
     return np.array([*[known.get(w, 0) for w in text_words], end])
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, cut where the texts in ``column`` exceed a multiple of JUDGED_BYTES."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // JUDGED_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: Counter = Counter()
@@ -168,7 +182,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     totals = _all_totals(documents.sparkSession, model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches, 2):
             texts = [words(t.as_py()) for t in batch.column(2)]
             numbers = {w: word_key(w) for w in set().union(*texts)}
             logs = {w: np.log10(listed[k] + 0.5) for w, k in numbers.items() if k in listed}
@@ -237,12 +251,14 @@ def _train(training: DataFrame, known: dict[bytes, int], end: int, counts: np.nd
     """
     base = len(counts)
 
+    def keys_of(text: str | None) -> np.ndarray:
+        outcomes = _outcomes(words(text), known, end)
+        contexts = _contexts(outcomes)
+        return (contexts[:, 0] * base + contexts[:, 1]) * base + outcomes
+
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [_outcomes(words(t.as_py()), known, end) for t in batch.column(0)]
-            contexts = np.concatenate([_contexts(o) for o in outcomes])
-            keys = (contexts[:, 0] * base + contexts[:, 1]) * base + np.concatenate(outcomes)
-            values, n = np.unique(keys, return_counts=True)
+            values, n = np.unique(np.concatenate([keys_of(t.as_py()) for t in batch.column(0)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["example", "n"])
 
     counted = stage(training.mapInArrow(examples, "example long, n long").groupBy("example")

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,15 @@ def test_language_model_beats_word_counts_on_held_out_text(spark):
     assert language_model.score(documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_documents_are_judged_a_bounded_amount_of_text_at_a_time(monkeypatch):
+    monkeypatch.setattr(language_model, "JUDGED_BYTES", 100)
+    texts = ["ab " * 10, None, "", "x" * 250, *["short text"] * 40]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(language_model._in_parts(iter([batch, batch.slice(0, 0)]), 1))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert all(sum(len(t or "") for t in part.column(1).to_pylist()[1:]) <= 100 for part in parts)
+
+
 def test_language_model_learns_from_every_example_as_often_as_it_occurs(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LEAST_LESSONS", 500)
     counts = {i: 1 + i % 7 for i in range(1000)} | {1000: 100_000}
